@@ -6,7 +6,7 @@ import duckdb
 import pytest
 
 from conftest import assert_same_rows
-from postmood.plans import cleaning
+from postmood.plans import cleaning, scoring
 
 TABLES = ["raw_posts", "processed_posts", "predicted_posts", "corpus_rows", "feed_messages",
           "filter_rules", "wordpiece_vocab", "corpus_files"]
@@ -33,6 +33,18 @@ CHECKED = [
     (cleaning.top_repeated_texts, cleaning.TOP_REPEATED_TEXTS_SQL),
     (cleaning.repeated_post_ids, cleaning.REPEATED_POST_IDS_SQL),
     (cleaning.label_balance, cleaning.LABEL_BALANCE_SQL),
+    (scoring.raw_vs_processed, scoring.RAW_VS_PROCESSED_SQL),
+    (scoring.unprocessed_rows, scoring.UNPROCESSED_ROWS_SQL),
+    (scoring.unscored_rows, scoring.UNSCORED_ROWS_SQL),
+    (scoring.processed_logits, scoring.PROCESSED_LOGITS_SQL),
+    (scoring.processed_predictions, scoring.PROCESSED_PREDICTIONS_SQL),
+    (scoring.processed_with_sentiment, scoring.PROCESSED_WITH_SENTIMENT_SQL),
+    (scoring.hourly_sentiment, scoring.HOURLY_SENTIMENT_SQL),
+    (scoring.training_table, scoring.TRAINING_TABLE_SQL),
+    (scoring.fixed_scorer_metrics, scoring.FIXED_SCORER_METRICS_SQL),
+    (scoring.fixed_scorer_confusion, scoring.FIXED_SCORER_CONFUSION_SQL),
+    (scoring.rule_matches, scoring.RULE_MATCHES_SQL),
+    (scoring.rule_sentiment, scoring.RULE_SENTIMENT_SQL),
 ]
 
 
