@@ -72,8 +72,31 @@ def _is_cjk(ch: str) -> bool:
     return any(lo <= cp <= hi for lo, hi in CJK_RANGES)
 
 
+def _cjk_class() -> str:
+    return "".join(f"\\U{lo:08x}-\\U{hi:08x}" for lo, hi in CJK_RANGES)
+
+
+try:
+    import regex as _re
+
+    # Combining marks and control characters other than tab, LF and CR.
+    _DROP = _re.compile(r"[\p{Mn}\p{Cc}\p{Cf}--[\t\n\r]]", _re.V1)
+    # A punctuation character or an ideograph alone, or a run of other
+    # characters that are not whitespace.
+    _SINGLE = rf"[\p{{P}}!-/:-@\[-`{{-~{_cjk_class()}]"
+    _WORD = _re.compile(rf"{_SINGLE}|[^ \t\n\r\p{{Zs}}\p{{P}}!-/:-@\[-`{{-~{_cjk_class()}]+", _re.V1)
+except ImportError:
+    _re = None
+
+
 def basic_words(text: str) -> list[str]:
     """Steps 1 and 2: normalised words, punctuation and ideographs split off."""
+    if _re is not None:
+        return _WORD.findall(_DROP.sub("", unicodedata.normalize("NFD", text.lower())))
+    return _basic_words_slow(text)
+
+
+def _basic_words_slow(text: str) -> list[str]:
     decomposed = unicodedata.normalize("NFD", text.lower())
     words: list[str] = []
     current: list[str] = []

@@ -1,16 +1,17 @@
 """Training and serving the sentiment classifier with MLlib.
 
-The classifier is a bag-of-words softmax model: words -> hashed term counts ->
-a one-layer perceptron (``layers = [n_features, 2]``), which is multinomial
-logistic regression.  The perceptron is used because it accepts initial
-weights, so training can continue round after round: each round runs a few
-optimiser iterations from the previous round's weights, then the model is
-scored on the validation rows.  Training stops after ``patience`` rounds
-without a strictly lower validation log loss and keeps the best round.
+The classifier is a bag-of-words logistic regression: words -> hashed term
+counts (sparse vectors) -> ``LogisticRegression``.  Training runs in rounds:
+round ``r`` is the model after ``r x iterations_per_round`` optimiser
+iterations from the same start, and after each round the model is scored on
+the validation rows.  Training stops after ``patience`` rounds without a
+strictly lower validation log loss and keeps the best round's model.  Every
+fit is deterministic for a given input, so a round's model is reproducible.
 
 Everything here is distributed: features are computed by Spark ML
-transformers, fitting runs tree aggregations over partitions, and only the
-weights (2 x n_features + 2 doubles) and per-round metrics reach the driver.
+transformers and cut from their lineage once, fitting runs tree aggregations
+over partitions, and only the coefficients and per-round metrics reach the
+driver.
 """
 
 from __future__ import annotations
@@ -20,11 +21,10 @@ import re
 from dataclasses import dataclass, field
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import MultilayerPerceptronClassifier
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import HashingTF, RegexTokenizer
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -63,12 +63,12 @@ def two_class(df: DataFrame, label: str = "label") -> DataFrame:
 
 @dataclass
 class TrainConfig:
-    num_features: int = 1 << 12
+    num_features: int = 1 << 18
     iterations_per_round: int = 5
     max_rounds: int = 12
     patience: int = 3
     seed: int = 0
-    block_size: int = 128
+    reg_param: float = 0.0
 
 
 def feature_stages(cfg: TrainConfig):
@@ -117,19 +117,15 @@ def fit_with_early_stopping(train: DataFrame, validation: DataFrame, cfg: TrainC
     evaluator = MulticlassClassificationEvaluator(
         labelCol=label, predictionCol=_PRED, probabilityCol=_PROB, metricName="logLoss"
     )
-    weights = None
     best_loss, best_model, best_round, since_best = None, None, 0, 0
     rounds: list[RoundResult] = []
     for r in range(1, cfg.max_rounds + 1):
-        mlp = MultilayerPerceptronClassifier(
+        lr = LogisticRegression(
             featuresCol=_FEATURES, labelCol=label, predictionCol=_PRED, probabilityCol=_PROB,
-            rawPredictionCol=_RAW, layers=[cfg.num_features, 2], maxIter=cfg.iterations_per_round,
-            seed=cfg.seed, blockSize=cfg.block_size, solver="l-bfgs",
+            rawPredictionCol=_RAW, maxIter=r * cfg.iterations_per_round, regParam=cfg.reg_param,
+            family="binomial",
         )
-        if weights is not None:
-            mlp.setInitialWeights(weights)
-        m = mlp.fit(train_f)
-        weights = Vectors.dense(m.weights.toArray())
+        m = lr.fit(train_f)
         loss = float(evaluator.evaluate(m.transform(val_f)))
         rounds.append(RoundResult(r, loss))
         if best_loss is None or loss < best_loss:

@@ -210,3 +210,14 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     schema = df.schema
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.schema(schema).parquet(path)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a frame over the cluster before Python-side work when its scan
+    gives fewer partitions than there are cores (a small file with one row
+    group lands in one task).  Large inputs already split by the scan pass
+    through without a shuffle."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
