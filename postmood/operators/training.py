@@ -97,6 +97,29 @@ class TrainedModel:
     best_round: int = 0
 
 
+def early_stopping(fit_round, max_rounds: int, patience: int):
+    """Run ``fit_round(r) -> (model, val_loss)`` for r = 1, 2, ... and stop
+    after the first round that ends ``patience`` rounds in a row without a
+    loss strictly below the best earlier one, or after ``max_rounds``.
+
+    Returns the evaluated rounds (the earliest lowest-loss one flagged best),
+    the best round number and its model."""
+    best_loss, best_model, best_round, since_best = None, None, 0, 0
+    rounds: list[RoundResult] = []
+    for r in range(1, max_rounds + 1):
+        model, loss = fit_round(r)
+        rounds.append(RoundResult(r, loss))
+        if best_loss is None or loss < best_loss:
+            best_loss, best_model, best_round, since_best = loss, model, r, 0
+        else:
+            since_best += 1
+            if since_best >= patience:
+                break
+    for rr in rounds:
+        rr.best = rr.round == best_round
+    return rounds, best_round, best_model
+
+
 def fit_with_early_stopping(train: DataFrame, validation: DataFrame, cfg: TrainConfig = TrainConfig(),
                             text: str = "text", label: str = "label") -> TrainedModel:
     """Fit in rounds and keep the round with the lowest validation log loss.
@@ -117,25 +140,17 @@ def fit_with_early_stopping(train: DataFrame, validation: DataFrame, cfg: TrainC
     evaluator = MulticlassClassificationEvaluator(
         labelCol=label, predictionCol=_PRED, probabilityCol=_PROB, metricName="logLoss"
     )
-    best_loss, best_model, best_round, since_best = None, None, 0, 0
-    rounds: list[RoundResult] = []
-    for r in range(1, cfg.max_rounds + 1):
+
+    def fit_round(r: int):
         lr = LogisticRegression(
             featuresCol=_FEATURES, labelCol=label, predictionCol=_PRED, probabilityCol=_PROB,
             rawPredictionCol=_RAW, maxIter=r * cfg.iterations_per_round, regParam=cfg.reg_param,
             family="binomial",
         )
         m = lr.fit(train_f)
-        loss = float(evaluator.evaluate(m.transform(val_f)))
-        rounds.append(RoundResult(r, loss))
-        if best_loss is None or loss < best_loss:
-            best_loss, best_model, best_round, since_best = loss, m, r, 0
-        else:
-            since_best += 1
-            if since_best >= cfg.patience:
-                break
-    for rr in rounds:
-        rr.best = rr.round == best_round
+        return m, float(evaluator.evaluate(m.transform(val_f)))
+
+    rounds, best_round, best_model = early_stopping(fit_round, cfg.max_rounds, cfg.patience)
     model = PipelineModel(stages=feature_stages(cfg) + [best_model])
     return TrainedModel(model, rounds, best_round)
 
