@@ -184,14 +184,22 @@ def keyword_pattern(keyword: str) -> str:
     return rf"(?iu)(?<![{TOKEN_CLASS}]){re.escape(keyword)}(?![{TOKEN_CLASS}])"
 
 
+def rule_predicate(text: Column | str, lang: Column | str, keyword: str, language: str | None) -> Column:
+    """The rule as a filter condition (NULL where text or language is NULL).
+
+    The language test comes first as a plain equality, so a Parquet scan can
+    skip row groups by it before any regex runs."""
+    hit = _col(text).rlike(keyword_pattern(keyword))
+    if language is not None:
+        hit = (_col(lang) == F.lit(language)) & hit
+    return hit
+
+
 def matches_rule(text: Column | str, lang: Column | str, keyword: str, language: str | None) -> Column:
     """A post matches when some token equals the keyword ignoring case and its
     language equals ``language`` exactly (``None`` accepts any language).
-    NULL text or language never matches."""
-    hit = _col(text).rlike(keyword_pattern(keyword))
-    if language is not None:
-        hit = hit & (_col(lang) == F.lit(language))
-    return F.coalesce(hit, F.lit(False))
+    NULL text or language never matches: the result is never NULL."""
+    return F.coalesce(rule_predicate(text, lang, keyword, language), F.lit(False))
 
 
 def lower_tokens(text: Column | str) -> Column:

@@ -36,17 +36,30 @@ def match_status_join(left: DataFrame, right: DataFrame, key: str = "id",
     Every left row appears once per equal right row, or once with NULLs when
     there is none.  Right columns that clash with left ones get ``suffix``;
     ``indicator`` is 'both' for matched rows and 'left_only' otherwise.
+
+    Non-NULL keys go through an ordinary equi-join.  NULL-key rows are joined
+    separately on their NULL-ness, so they never form a hot key in the main
+    shuffle; a right side without NULL keys makes that part a pass-through.
     """
     marker = "__right_present"
+    rk = "__right_key"
     r = right.select(
-        F.col(key).alias("__right_key"),
+        F.col(key).alias(rk),
         *[F.col(c).alias(c + suffix if c in left.columns else c) for c in right.columns if c != key],
         F.lit(True).alias(marker),
     )
-    joined = left.join(r, left[key].eqNullSafe(r["__right_key"]), "left")
-    right_cols = [c for c in r.columns if c not in ("__right_key", marker)]
-    return joined.select(
-        *[left[c] for c in left.columns],
-        *[F.col(c) for c in right_cols],
-        F.when(F.col(marker), F.lit("both")).otherwise(F.lit("left_only")).alias(indicator),
-    )
+    right_cols = [c for c in r.columns if c not in (rk, marker)]
+
+    def finish(joined: DataFrame) -> DataFrame:
+        return joined.select(
+            *[F.col(c) for c in left.columns],
+            *[F.col(c) for c in right_cols],
+            F.when(F.col(marker), F.lit("both")).otherwise(F.lit("left_only")).alias(indicator),
+        )
+
+    known = left.where(F.col(key).isNotNull())
+    matched = known.join(r.where(F.col(rk).isNotNull()), known[key] == F.col(rk), "left")
+    nulls = left.where(F.col(key).isNull())
+    right_nulls = r.where(F.col(rk).isNull())
+    null_part = nulls.join(right_nulls, nulls[key].eqNullSafe(right_nulls[rk]), "left")
+    return finish(matched).unionByName(finish(null_part))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postmood.functions.text import lower_tokens, matches_rule
+from postmood.functions.text import lower_tokens, rule_predicate
 
 # Filter rules are a small, fixed configuration table; a rules table larger
 # than this is joined by shuffle instead of being broadcast.
@@ -21,7 +21,7 @@ MAX_BROADCAST_RULES = 10_000
 def rule_filter(posts: DataFrame, keyword: str, language: str | None,
                 text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """Rows matching one rule; one regex test per row, no shuffle."""
-    return posts.where(matches_rule(F.col(text_col), F.col(lang_col), keyword, language))
+    return posts.where(rule_predicate(F.col(text_col), F.col(lang_col), keyword, language))
 
 
 def rule_match(posts: DataFrame, rules: DataFrame, text_col: str = "text",
