@@ -5,8 +5,8 @@ Two entry points:
 * ``parse_corpus_files`` reads CSV files that are held as rows of a table
   (``file_name``, ``body``), splitting records and fields with Java regexes
   inside Spark, so each file is parsed by whichever task holds its row.
-* ``read_corpus_csv`` reads CSV files from a path with Spark's CSV source and
-  the same schema, for corpora that arrive as files.
+* ``read_corpus_csv`` reads CSV files from a path, each file whole, and
+  parses them the same way, for corpora that arrive as files.
 
 Both keep malformed records out of the result and hand them to a quarantine
 with the file name and the raw record text.
@@ -94,41 +94,17 @@ def parse_corpus_files(files: DataFrame) -> ParsedCorpus:
     return ParsedCorpus(rows, rejects)
 
 
-def read_corpus_csv(spark: SparkSession, path: str, multi_line: bool = True) -> ParsedCorpus:
-    """Read corpus CSV files from ``path`` with the fixed schema and encoding.
+def read_corpus_csv(spark: SparkSession, path: str) -> ParsedCorpus:
+    """Read corpus CSV files under ``path`` with the same rules.
 
-    ``multi_line`` allows quoted line breaks but makes each file one task;
-    corpora without quoted line breaks can switch it off to split large files.
+    Each file is read whole (``binaryFile``) and parsed by the task that holds
+    it, so files are parsed in parallel and quoted line breaks never straddle
+    a split; a single file must fit in one task's memory.
     """
-    raw_schema = "label STRING, time STRING, date STRING, query STRING, username STRING, text STRING, _corrupt STRING"
-    df = (
-        spark.read.schema(raw_schema)
-        .option("header", False)
-        .option("encoding", ENCODING)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("multiLine", multi_line)
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", "_corrupt")
-        .option("nullValue", "")
-        .csv(path)
-        .withColumn("file_name", F.element_at(F.split(F.input_file_name(), "/"), -1))
+    files = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .load(path)
+        .select(F.element_at(F.split(F.col("path"), "/"), -1).alias("file_name"), F.col("content").alias("body"))
     )
-    ok = (
-        F.col("_corrupt").isNull()
-        & F.col("label").try_cast("int").isNotNull()
-        & F.col("time").try_cast("bigint").isNotNull()
-    )
-    rows = df.where(ok).select(
-        "file_name",
-        F.col("label").try_cast("int").alias("label"),
-        F.col("time").try_cast("bigint").alias("time"),
-        "date",
-        "query",
-        "username",
-        "text",
-    )
-    rejects = df.where(~ok).select(
-        "file_name", F.lit(None).cast("int").alias("fields"), F.coalesce("_corrupt", F.lit("")).alias("record")
-    )
-    return ParsedCorpus(rows, rejects)
+    return parse_corpus_files(files)

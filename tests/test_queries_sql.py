@@ -5,7 +5,7 @@ from __future__ import annotations
 import duckdb
 import pytest
 
-from conftest import assert_same_rows
+from rowcompare import assert_same_rows
 from postmood.plans import cleaning, scoring
 
 TABLES = ["raw_posts", "processed_posts", "predicted_posts", "corpus_rows", "feed_messages",
