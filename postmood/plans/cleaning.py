@@ -18,14 +18,15 @@ from postmood.operators import reports
 from postmood.operators.rules import rule_filter
 from postmood.plans.sql import WS_CHARS_SQL, fits_sql, fixed_sentiment_sql, normalize_sql, rule_sql, scrub_sql
 from postmood.schemas import CORPUS_ROWS, RAW_POSTS
-from postmood.sources.tables import TableFolder
+from postmood.sources.tables import TableFolder, spread
 
 KEYWORD = "bitcoin"
 LANGUAGE = "en"
 
 
 def raw_posts(spark: SparkSession, tables: str) -> DataFrame:
-    return TableFolder(tables).read(spark, "raw_posts", RAW_POSTS)
+    """The raw table, spread over the cores before the regex-heavy cleaning."""
+    return spread(TableFolder(tables).read(spark, "raw_posts", RAW_POSTS))
 
 
 def _step(spark: SparkSession, tables: str, fn) -> DataFrame:

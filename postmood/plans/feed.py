@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 from postmood.functions import text as tx
 from postmood.operators import envelope
 from postmood.schemas import TOPIC_MESSAGE
-from postmood.sources.tables import TableFolder
+from postmood.sources.tables import TableFolder, spread
 from postmood.sources.topic import Topic
 
 
 def messages(spark: SparkSession, tables: str) -> DataFrame:
-    return TableFolder(tables).read(spark, "feed_messages", TOPIC_MESSAGE)
+    return spread(TableFolder(tables).read(spark, "feed_messages", TOPIC_MESSAGE))
 
 
 def message_texts(spark, tables):

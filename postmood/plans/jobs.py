@@ -26,7 +26,7 @@ from postmood.operators.metrics import classification_metrics
 from postmood.operators.model import FixedScorer, Scorer
 from postmood.schemas import PREDICTED_POSTS, PROCESSED_POSTS, TRAINING
 from postmood.sources.corpus_csv import ParsedCorpus
-from postmood.sources.tables import Table, conform, materialize, scratch_path
+from postmood.sources.tables import Table, conform, materialize, scratch_path, spread
 
 
 def _stage_and_append(spark: SparkSession, rows: DataFrame, target: Table, purpose: str) -> DataFrame:
@@ -51,7 +51,7 @@ def incremental_clean(spark: SparkSession, raw: Table, processed: Table,
     Only a missing processed table counts as empty (the first run creates
     it); any other read failure propagates.  A rerun without new raw rows
     appends nothing."""
-    raw_df = raw.read(spark).select("text", "id", "timestamp")
+    raw_df = spread(raw.read(spark).select("text", "id", "timestamp"))
     known = processed.read_or_empty(spark, PROCESSED_POSTS)
     return _stage_and_append(spark, clean_new_posts(raw_df, known, max_chars), processed, "clean")
 

@@ -23,7 +23,7 @@ from postmood.schemas import (
     PROCESSED_POSTS,
     RAW_POSTS,
 )
-from postmood.sources.tables import TableFolder
+from postmood.sources.tables import TableFolder, spread
 
 
 def _read(spark, tables, name, schema):
@@ -106,14 +106,14 @@ def fixed_scorer_confusion(spark, tables):
 
 def rule_matches(spark, tables):
     """Every (raw post row, filter rule) pair that matches."""
-    raw = _read(spark, tables, "raw_posts", RAW_POSTS)
+    raw = spread(_read(spark, tables, "raw_posts", RAW_POSTS))
     rules = _read(spark, tables, "filter_rules", FILTER_RULES)
     return rule_match(raw, rules).select("rule_id", "tag", "id", "timestamp")
 
 
 def rule_sentiment(spark, tables):
     """Per filter rule: matching posts that survive cleaning, and positive ones."""
-    raw = _read(spark, tables, "raw_posts", RAW_POSTS)
+    raw = spread(_read(spark, tables, "raw_posts", RAW_POSTS))
     rules = _read(spark, tables, "filter_rules", FILTER_RULES)
     matched = rule_match(raw.select("text", "lang"), rules)
     cleaned = tx.scrub_then_normalize_frame(matched.select("rule_id", "text"))
