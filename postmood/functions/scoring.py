@@ -33,3 +33,8 @@ def fixed_sentiment(text: Column) -> Column:
         .otherwise(F.lit(0))
         .cast("bigint")
     )
+
+
+def utc_hour(ts: Column) -> Column:
+    """The timestamp truncated to its UTC hour, whatever the session time zone."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / F.lit(3600)) * F.lit(3600))

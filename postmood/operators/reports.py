@@ -14,14 +14,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from postmood.functions.scoring import fixed_sentiment
+from postmood.functions.scoring import fixed_sentiment, utc_hour
 from postmood.functions.text import MAX_CHARS, normalize
 
 
 def sentiment_by_hour(scored: DataFrame, ts: str = "timestamp", sentiment: str = "sentiment") -> DataFrame:
     """Rows, positive, negative and positive share per UTC hour (NULL hour kept)."""
     return (
-        scored.groupBy(F.date_trunc("hour", F.col(ts)).alias("hour"))
+        scored.groupBy(utc_hour(F.col(ts)).alias("hour"))
         .agg(
             F.count("*").alias("rows"),
             F.count_if(F.col(sentiment) == 1).alias("positive"),

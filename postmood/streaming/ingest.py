@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from postmood.functions import text as tx
-from postmood.functions.scoring import fixed_sentiment
+from postmood.functions.scoring import fixed_sentiment, utc_hour
 from postmood.operators.envelope import POSITION, identify
 from postmood.operators.model import Scorer
 from postmood.schemas import INGESTED_POSTS
@@ -136,7 +136,7 @@ def start_clean_score(spark: SparkSession, topic: Topic, predictions: BatchTable
 
 def hourly_counts(scored: DataFrame) -> DataFrame:
     """Running rows, positive and negative per UTC hour of the post time."""
-    return scored.groupBy(F.date_trunc("hour", F.col("timestamp")).alias("hour")).agg(
+    return scored.groupBy(utc_hour(F.col("timestamp")).alias("hour")).agg(
         F.count("*").alias("rows"),
         F.count_if(F.col("sentiment") == 1).alias("positive"),
         F.count_if(F.col("sentiment") == 0).alias("negative"),
