@@ -52,7 +52,7 @@ def post_id(data_id: Column, topic: Column, partition: Column, offset: Column) -
 def created_time(created_at: Column, broker_ts: Column) -> Column:
     """``created_at`` read as UTC when it has the ISO form, else the broker time."""
     # One explicit 'Z' makes the parse UTC whatever the session time zone.
-    iso = F.regexp_replace(created_at, F.lit("Z?$"), F.lit("Z"))
+    iso = F.concat(F.regexp_replace(created_at, F.lit("Z$"), F.lit("")), F.lit("Z"))
     parsed = F.when(created_at.rlike(CREATED_AT_PATTERN), iso.try_cast("timestamp"))
     return F.coalesce(parsed, broker_ts)
 
