@@ -9,7 +9,7 @@ from postmood.functions import wordpiece as wp
 from postmood.operators import training as tr
 from postmood.plans.scoring import labelled_corpus, processed
 from postmood.schemas import WORDPIECE_VOCAB
-from postmood.sources.tables import TableFolder, spread
+from postmood.sources.tables import TableFolder, reuse, spread
 
 
 def validation_split(spark: SparkSession, tables: str, seed: int = 0) -> DataFrame:
@@ -28,8 +28,11 @@ def encoded_posts(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def padded_posts(spark: SparkSession, tables: str) -> DataFrame:
-    """Encoded posts padded to the longest encoding, with mask and segment ids."""
-    padded = wp.pad_and_mask(encoded_posts(spark, tables))
+    """Encoded posts padded to the longest encoding, with mask and segment ids.
+
+    The encodings are computed once and read twice: for the longest length
+    and for the padding."""
+    padded = wp.pad_and_mask(reuse(encoded_posts(spark, tables)))
     return padded.select("id", "input_ids", "token_type_ids", "attention_mask")
 
 
@@ -37,5 +40,5 @@ def encoded_corpus(spark: SparkSession, tables: str) -> DataFrame:
     """Encoded training examples for every prepared corpus row, label kept."""
     enc = _encoder(spark, tables)
     rows = spread(labelled_corpus(spark, tables)).select("text", enc(F.col("text")).alias("input_ids"), "label")
-    padded = wp.pad_and_mask(rows)
+    padded = wp.pad_and_mask(reuse(rows))
     return padded.select("text", "input_ids", "token_type_ids", "attention_mask", F.col("label").alias("labels"))

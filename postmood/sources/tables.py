@@ -221,3 +221,14 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
+
+
+def reuse(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once for several reads.
+
+    With a shared checkpoint folder the rows are written there (the copy
+    survives lost executors and cuts the lineage); without one they are kept
+    in executor memory and disk."""
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df.persist()
