@@ -1,4 +1,4 @@
-"""SQL spellings of the text cleaners, for writing reference queries in SQL
+"""SQL spellings of the text cleaners, used to state query results as plain SQL
 engines other than Spark (the test suite checks the Spark jobs against them).
 
 They follow the same definitions as ``postmood.functions.text`` and use only
