@@ -1,5 +1,5 @@
-"""SQL spellings of the text cleaners, used to state query results as plain SQL
-engines other than Spark (the test suite checks the Spark jobs against them).
+"""SQL spellings of the text cleaners, used to state query results in plain SQL
+for engines other than Spark (the test suite checks the Spark jobs against them).
 
 They follow the same definitions as ``postmood.functions.text`` and use only
 standard string functions plus RE2/Java-compatible regex classes.
