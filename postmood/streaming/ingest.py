@@ -31,6 +31,7 @@ from postmood.functions.scoring import fixed_sentiment, utc_hour
 from postmood.operators.envelope import POSITION, identify
 from postmood.operators.model import Scorer
 from postmood.schemas import INGESTED_POSTS
+from postmood.sources.tables import list_dirs
 from postmood.sources.topic import Topic
 
 INGEST_COLUMNS = INGESTED_POSTS.fieldNames()
@@ -51,6 +52,14 @@ class BatchTable:
         cols = columns or [c for c in df.columns if c != BATCH_COLUMN]
         return df.select(*cols)
 
+    def read_latest(self, spark: SparkSession) -> DataFrame:
+        """Only the newest batch folder, for tables holding full snapshots."""
+        batches = [d for d in list_dirs(spark, self.path) if d.startswith(f"{BATCH_COLUMN}=")]
+        if not batches:
+            raise FileNotFoundError(f"no batch written under {self.path}")
+        newest = max(batches, key=lambda d: int(d.split("=", 1)[1]))
+        return spark.read.parquet(f"{self.path.rstrip('/')}/{newest}")
+
 
 def ingest_rows(messages: DataFrame) -> DataFrame:
     """One raw row per message: position, scrubbed text, id, timestamp, lang.
@@ -143,7 +152,7 @@ def hourly_counts(scored: DataFrame) -> DataFrame:
     )
 
 
-def start_hourly_sentiment(spark: SparkSession, topic: Topic, table_path: str, checkpoint: str,
+def start_hourly_sentiment(spark: SparkSession, topic: Topic, snapshots: BatchTable, checkpoint: str,
                            scorer: Scorer | None = None, trigger: str | None = None,
                            processing_time: str | None = None,
                            name: str = "hourly_sentiment") -> StreamingQuery:
@@ -151,12 +160,14 @@ def start_hourly_sentiment(spark: SparkSession, topic: Topic, table_path: str, c
 
     There is no watermark: a post counts in its hour however late it comes.
     The state holds one row per hour seen, so it grows with the time span,
-    not with the message count; each batch rewrites the small result table.
+    not with the message count.  Each batch writes the whole (small) result
+    as a new snapshot folder, so a failure mid-write never leaves readers
+    without a complete result; ``BatchTable.read_latest`` reads the newest.
     """
     counts = hourly_counts(clean_score_rows(topic.read_stream(spark), scorer))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table_path)
+        snapshots.write_batch(batch, batch_id)
 
     w = (
         counts.writeStream.queryName(name)
