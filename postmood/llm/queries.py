@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postmood.llm import coded, line_dedup, packing, sharding
+from postmood.llm import coded, line_dedup, packing, sharding, substring_dedup
 from postmood.llm.staging import shared_folder
 from postmood.sources.tables import TableFolder
 
@@ -39,3 +39,10 @@ def coded_documents(spark: SparkSession, tables: str) -> DataFrame:
     folder = f"{shared_folder(spark)}/corpus/coded-{uuid.uuid4().hex}"
     coded.write_documents(TableFolder(tables).read(spark, "documents"), word_tokenizer(), folder)
     return coded.read_coded(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def documents_without_repeats(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document without the passages of 13 words or more that an
+    earlier document has."""
+    left = substring_dedup.drop_repeats(TableFolder(tables).read(spark, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))

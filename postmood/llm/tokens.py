@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from postmood.llm.staging import ship_package
 
-#: Most words and word pieces that a worker remembers the ids of.
-REMEMBERED = 400_000
+#: Most words that a worker remembers the ids of, and twice its word pieces.
+REMEMBERED = 1_000_000
 
 _encoders: dict[str, "WordEncoder"] = {}
 
@@ -67,7 +67,7 @@ class WordEncoder:
                 self.words[w] = b"".join([known[p] if p in known else add(p) for p in pieces(word.lower())])
 
     def _piece(self, piece: str) -> bytes:
-        if len(self.known) > REMEMBERED:
+        if len(self.known) > REMEMBERED // 2:
             self.known.clear()
         symbols = piece if piece.isascii() else self.as_bytes.pre_tokenize_str(piece)[0][0]
         self.known[piece] = ids = _packed([t.id for t in self.tokenizer.model.tokenize(symbols)])
