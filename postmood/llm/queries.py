@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postmood.llm import coded, line_dedup, packing, sharding, substring_dedup
+from postmood.llm import coded, line_dedup, near_dups, packing, sharding, substring_dedup
 from postmood.llm.staging import shared_folder
 from postmood.sources.tables import TableFolder
 
@@ -46,3 +46,9 @@ def documents_without_repeats(spark: SparkSession, tables: str) -> DataFrame:
     earlier document has."""
     left = substring_dedup.drop_repeats(TableFolder(tables).read(spark, "documents"))
     return left.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's group of near duplicates; the first of each is kept."""
+    found = near_dups.near_duplicates(TableFolder(tables).read(spark, "documents"))
+    return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
