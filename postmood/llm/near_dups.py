@@ -18,10 +18,14 @@ SHINGLE = 5
 #: Documents are linked from this share of common shingles, in hundredths.
 SIMILARITY = 75
 #: Hash functions; each gives a minimum and a maximum.
-HASHES = 64
-#: Values in a band.  A pair at the threshold agrees in one of the 32 bands
-#: with probability 1 - (1 - 0.75**4)**32 = 0.999995.
-BAND = 4
+HASHES = 150
+#: Values in a band.  A pair at the threshold agrees in one of the 50 bands
+#: with probability 1 - (1 - 0.75**6)**50 = 0.99994.  Documents that only share
+#: a frequent passage (a third of their shingles, say) meet in a given band
+#: with probability 0.001, so such passages don't fill the buckets.
+BAND = 6
+#: Times that hubs are drawn before the buckets left are compared in full.
+HUB_ROUNDS = 2
 
 _MULTIPLIERS = np.random.default_rng(20).integers(1, 1 << 63, HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _PLACES = np.random.default_rng(21).integers(1, 1 << 63, 2 * HASHES, dtype=np.uint64)
@@ -77,18 +81,38 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     )
 
 
+def _unordered(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
+def _parts(members: DataFrame, found: DataFrame) -> DataFrame:
+    """Bucket members with the component that each belongs to so far."""
+    part = F.coalesce("component", "doc").alias("part")
+    return staged(members.join(found, F.col("doc") == F.col("node"), "left").select("key", "doc", part), "parts")
+
+
+def _common_shingles(sets: DataFrame) -> DataFrame:
+    """Per document its number of shingles, ``n``, and how many of them, at
+    most, another of these documents can share: those that aren't its own."""
+    own = sets.select("doc", F.explode("shingles").alias("s")).groupBy("s").agg(F.min("doc").alias("owner"), F.count("*").alias("n")).where("n = 1")
+    own = own.groupBy("owner").agg(F.count("*").alias("own"))
+    return sets.join(own, F.col("doc") == F.col("owner"), "left").select("doc", F.size("shingles").alias("n"), (F.size("shingles") - F.coalesce("own", F.lit(0))).alias("common"))
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """doc_id, n_shingles and component_id, the smallest doc_id that is reached
     over links, for every row of ``docs`` (doc_id, text).
 
     1. Documents with the same words form a class, of which only the first
        goes on.
-    2. In each bucket of a band the first document is compared with the
-       others.  This joins a group of near copies without comparing all of
-       its pairs.
+    2. In each bucket of a band one document, drawn at random, is compared with
+       those not yet linked to it.  A group of near copies shares many buckets
+       and so many of these hubs, which joins it without comparing all of its
+       pairs.
     3. Buckets that still hold several components are compared again: each
-       document apart from the bucket's first component with every document
-       of another component.  So no link between components is missed.
+       document outside the bucket's main component with every document of
+       another component, unless they have too many shingles that occur in no
+       other document here.  So no link between components is missed.
 
     Pairs are confirmed on their full shingle sets.  A document without words
     has no shingles and no links.  Rows with one doc_id count as one document;
@@ -104,24 +128,31 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     firsts = named.join(classes.where("copies > 1").select("content", "first"), "content", "left").where("first is null or first = doc_id")
     members = firsts.select(F.explode("keys").alias("key"), F.col("doc_id").alias("doc")).distinct()
-    hubs = members.groupBy("key").agg(F.min("doc").alias("hub"), F.count("*").alias("n")).where("n > 1").select("key", "hub")
-    members = staged(members.join(hubs, "key"), "buckets")
+    shared = members.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
+    members = staged(members.join(shared, "key"), "buckets")
 
     near = members.select("doc").distinct()
-    sets = staged(texts.join(near, F.col("doc_id") == F.col("doc"), "left_semi").select(F.col("doc_id").alias("doc"), shingle("text").alias("shingles")), "shingles")
-    sets = sets.dropDuplicates(["doc"]) if sets.count() > near.count() else sets
-    spokes = members.where("doc != hub").select(F.col("hub").alias("a"), F.col("doc").alias("b")).distinct()
-    links = staged(_confirmed(spokes, sets), "confirmed")
-    found = components(links)
-
-    part = F.coalesce("component", "doc")
-    placed = members.join(found, F.col("doc") == F.col("node"), "left").select("key", "doc", "hub", part.alias("part"))
-    main = placed.where("doc = hub").select(F.col("key").alias("main_key"), F.col("part").alias("main"))
-    apart = staged(placed.join(main, F.col("key") == F.col("main_key")).select("key", "doc", "part", "main"), "parts")
-    others = apart.where("part != main").select("key", F.col("doc").alias("a"), F.col("part").alias("own"))
-    rest = others.join(apart.select("key", F.col("doc").alias("b"), "part"), "key").where("own != part").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    rest = rest.join(spokes, ["a", "b"], "left_anti")
-    found = components(links.union(_confirmed(rest, sets)))
+    sets = texts.join(near, F.col("doc_id") == F.col("doc"), "left_semi").select(F.col("doc_id").alias("doc"), shingle("text").alias("shingles"))
+    sets = staged(sets.dropDuplicates(["doc"]), "shingles")
+
+    links = spark.createDataFrame([], "a long, b long")
+    parts = members.withColumn("part", F.col("doc"))
+    for turn in range(HUB_ROUNDS):
+        drawn = F.xxhash64("key", "doc", F.lit(turn))
+        hubs = parts.groupBy("key").agg(F.min_by(F.struct("doc", "part"), drawn).alias("hub"))
+        spokes = parts.join(hubs, "key").where("part != hub.part").select(F.col("doc").alias("a"), F.col("hub.doc").alias("b"))
+        links = links.union(staged(_confirmed(_unordered(spokes), sets), "confirmed"))
+        parts = _parts(members, components(links))
+
+    main = parts.groupBy("key").agg(F.mode("part").alias("main"), F.min("part").alias("low"), F.max("part").alias("high")).where("low != high").select("key", "main")
+    mixed_buckets = parts.join(main, "key")
+    common = _common_shingles(sets.join(mixed_buckets.select("doc").distinct(), "doc", "left_semi"))
+    mixed_buckets = staged(mixed_buckets.join(common, "doc"), "mixed")
+    a, b = mixed_buckets.where("part != main").alias("a"), mixed_buckets.alias("b")
+    most = F.least("a.common", "b.common")
+    possible = (100 + SIMILARITY) * most >= SIMILARITY * (F.col("a.n") + F.col("b.n"))
+    rest = a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.part") != F.col("b.part")) & possible).select(F.col("a.doc").alias("a"), F.col("b.doc").alias("b"))
+    found = components(links.union(_confirmed(_unordered(rest), sets)))
 
     copies = classes.where("copies > 1").select(F.col("content").alias("same"), "first")
     return (
