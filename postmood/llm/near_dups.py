@@ -105,10 +105,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     1. Documents with the same words form a class, of which only the first
        goes on.
-    2. In each bucket of a band one document, drawn at random, is compared with
-       those not yet linked to it.  A group of near copies shares many buckets
-       and so many of these hubs, which joins it without comparing all of its
-       pairs.
+    2. In each bucket of a band the first document is compared with the others,
+       and then one drawn at random with those not yet linked to it.  A group
+       of near copies shares many buckets and so many of these hubs, which
+       joins it without comparing all of its pairs.
     3. Buckets that still hold several components are compared again: each
        document outside the bucket's main component with every document of
        another component, unless they have too many shingles that occur in no
@@ -138,7 +138,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     links = spark.createDataFrame([], "a long, b long")
     parts = members.withColumn("part", F.col("doc"))
     for turn in range(HUB_ROUNDS):
-        drawn = F.xxhash64("key", "doc", F.lit(turn))
+        drawn = F.xxhash64("key", "doc") if turn else F.col("doc")
         hubs = parts.groupBy("key").agg(F.min_by(F.struct("doc", "part"), drawn).alias("hub"))
         spokes = parts.join(hubs, "key").where("part != hub.part").select(F.col("doc").alias("a"), F.col("hub.doc").alias("b"))
         links = links.union(staged(_confirmed(_unordered(spokes), sets), "confirmed"))
