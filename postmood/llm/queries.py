@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postmood.llm import coded, line_dedup, near_dups, packing, sharding, substring_dedup
+from postmood.llm import coded, language_id, line_dedup, near_dups, packing, sharding, substring_dedup
 from postmood.llm.staging import shared_folder
 from postmood.sources.tables import TableFolder
 
@@ -52,3 +52,14 @@ def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's group of near duplicates; the first of each is kept."""
     found = near_dups.near_duplicates(TableFolder(tables).read(spark, "documents"))
     return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def document_languages(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's language, told by models that four fifths of the
+    labelled documents may teach; the others are held out to measure them."""
+    docs = TableFolder(tables).read(spark, "documents").select("doc_id", "text", "lang")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    model = language_id.learn_languages(docs.where(~held_out))
+    return language_id.identify(docs.select("doc_id", "text", held_out.alias("held_out")), model).select(
+        "doc_id", "held_out", F.col("language").alias("lang_pred"), "score", "rejected"
+    )
