@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postmood.llm import coded, language_id, line_dedup, near_dups, packing, sharding, substring_dedup
+from postmood.llm import coded, html_text, language_id, line_dedup, near_dups, packing, sharding, substring_dedup
 from postmood.llm.staging import shared_folder
 from postmood.sources.tables import TableFolder
 
@@ -63,3 +63,9 @@ def document_languages(spark: SparkSession, tables: str) -> DataFrame:
     return language_id.identify(docs.select("doc_id", "text", held_out.alias("held_out")), model).select(
         "doc_id", "held_out", F.col("language").alias("lang_pred"), "score", "rejected"
     )
+
+
+def page_articles(spark: SparkSession, tables: str) -> DataFrame:
+    """The main text of every page."""
+    articles = html_text.extract_articles(TableFolder(tables).read(spark, "pages"))
+    return articles.withColumn("n_chars", F.length("text").cast("long"))
