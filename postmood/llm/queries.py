@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postmood.llm import coded, html_text, language_id, line_dedup, near_dups, packing, sharding, substring_dedup
+from postmood.llm import coded, decontamination, html_text, language_id, line_dedup, near_dups, packing, sharding, substring_dedup
 from postmood.llm.staging import shared_folder
 from postmood.sources.tables import TableFolder
 
@@ -69,3 +69,10 @@ def page_articles(spark: SparkSession, tables: str) -> DataFrame:
     """The main text of every page."""
     articles = html_text.extract_articles(TableFolder(tables).read(spark, "pages"))
     return articles.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
+    """Every benchmark item found in a document, and where it lies there."""
+    folder = TableFolder(tables)
+    found = decontamination.find_leaks(folder.read(spark, "documents").select("doc_id", "text"), folder.read(spark, "benchmark"))
+    return found.select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.*")
