@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postmood.llm import coded, decontamination, html_text, language_id, line_dedup, near_dups, packing, sharding, substring_dedup
+from postmood.llm import coded, decontamination, html_text, language_id, line_dedup, near_dups, packing, sharding, substring_dedup, vector_dups
 from postmood.llm.staging import shared_folder
 from postmood.sources.tables import TableFolder
 
@@ -76,3 +76,10 @@ def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
     folder = TableFolder(tables)
     found = decontamination.find_leaks(folder.read(spark, "documents").select("doc_id", "text"), folder.read(spark, "benchmark"))
     return found.select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.*")
+
+
+def near_duplicate_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """Every embedding's links to others of its label; the first of each group
+    is kept."""
+    found = vector_dups.link_vectors(TableFolder(tables).read(spark, "embeddings"))
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
