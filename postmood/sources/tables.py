@@ -45,6 +45,15 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory())
 
 
+def newest_file(spark: SparkSession, pattern: str) -> str | None:
+    """The file matching ``pattern`` that was written last, if there is any."""
+    fs, p = _hadoop_path(spark, pattern)
+    found = [(f.getModificationTime(), f.getPath().toString()) for f in fs.globStatus(p) or []]
+    # Files of one moment: the one with the highest number in its folder's name.
+    number = lambda path: int(path.split("/")[-2]) if path.split("/")[-2].isdigit() else -1
+    return max(found, key=lambda x: (x[0], number(x[1])))[1] if found else None
+
+
 def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:
     return spark.createDataFrame([], schema)
 
@@ -80,7 +89,8 @@ class Table:
 
 @dataclass(frozen=True)
 class ParquetTable(Table):
-    """A folder (or single file) of Parquet data."""
+    """A folder (or single file) of Parquet data, with all folders in it:
+    streams write each batch to a folder of its own."""
 
     path: str
     schema: T.StructType | None = None
@@ -89,7 +99,7 @@ class ParquetTable(Table):
         return path_exists(spark, self.path)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        reader = spark.read
+        reader = spark.read.option("recursiveFileLookup", True)
         if self.schema is not None:
             reader = reader.schema(self.schema)
         df = reader.parquet(self.path)

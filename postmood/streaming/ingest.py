@@ -10,9 +10,11 @@ Exactly-once output comes from two pieces:
 * the checkpoint records which offsets each batch covers, so a restart
   resumes where the stream stopped and a batch that was written but not yet
   recorded as done is re-run with the same batch id and the same messages;
-* the batch sink writes batch ``n`` into its own folder ``batch_id=n`` with
-  overwrite, so re-running a batch replaces its earlier output instead of
-  adding to it.  Writing is proportional to the batch, never to the table.
+* the batch sink writes each batch into its own folder with overwrite, named
+  for the query's id and the batch's number, so re-running a batch replaces its
+  earlier output instead of adding to it.  The id stays with the checkpoint: a
+  stream with a new one adds to the table and leaves earlier rows alone.
+  Writing is proportional to the batch, never to the table.
 
 Side outputs (the quarantine of unreadable payloads) are written by the same
 ``foreachBatch`` call, from one cached copy of the batch.
@@ -20,6 +22,7 @@ Side outputs (the quarantine of unreadable payloads) are written by the same
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,34 +34,39 @@ from postmood.functions.scoring import fixed_sentiment, utc_hour
 from postmood.operators.envelope import POSITION, identify
 from postmood.operators.model import Scorer
 from postmood.schemas import INGESTED_POSTS
-from postmood.sources.tables import list_dirs
+from postmood.sources.tables import ParquetTable, newest_file
 from postmood.sources.topic import Topic
 
 INGEST_COLUMNS = INGESTED_POSTS.fieldNames()
-BATCH_COLUMN = "batch_id"
 
 
 @dataclass(frozen=True)
 class BatchTable:
-    """A Parquet table written one micro-batch folder at a time."""
+    """A Parquet table written one micro-batch folder at a time.
+
+    It may already hold rows, in files of its own or from other streams."""
 
     path: str
 
-    def write_batch(self, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.path.rstrip('/')}/{BATCH_COLUMN}={batch_id}")
+    def write_batch(self, df: DataFrame, batch_id: int, query_id: str = "batch") -> None:
+        df.write.mode("overwrite").parquet(f"{self.path.rstrip('/')}/{query_id}/{batch_id}")
 
     def read(self, spark: SparkSession, columns: list[str] | None = None) -> DataFrame:
-        df = spark.read.parquet(self.path)
-        cols = columns or [c for c in df.columns if c != BATCH_COLUMN]
-        return df.select(*cols)
+        df = ParquetTable(self.path).read(spark)
+        return df.select(*columns) if columns else df
 
     def read_latest(self, spark: SparkSession) -> DataFrame:
-        """Only the newest batch folder, for tables holding full snapshots."""
-        batches = [d for d in list_dirs(spark, self.path) if d.startswith(f"{BATCH_COLUMN}=")]
-        if not batches:
+        """Only the batch finished last, for tables holding full snapshots.
+        A batch that is still being written is passed over."""
+        finished = newest_file(spark, f"{self.path.rstrip('/')}/*/*/_SUCCESS")
+        if finished is None:
             raise FileNotFoundError(f"no batch written under {self.path}")
-        newest = max(batches, key=lambda d: int(d.split("=", 1)[1]))
-        return spark.read.parquet(f"{self.path.rstrip('/')}/{newest}")
+        return spark.read.parquet(finished.rpartition("/")[0])
+
+
+def query_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id that a stream keeps as long as its checkpoint."""
+    return json.loads(spark.read.text(f"{checkpoint.rstrip('/')}/metadata").first()[0])["id"]
 
 
 def ingest_rows(messages: DataFrame) -> DataFrame:
@@ -119,12 +127,12 @@ def start_ingest(spark: SparkSession, topic: Topic, raw: BatchTable, checkpoint:
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if quarantine is None:
-            raw.write_batch(batch.select(*INGEST_COLUMNS), batch_id)
+            raw.write_batch(batch.select(*INGEST_COLUMNS), batch_id, query_id(spark, checkpoint))
             return
         batch.persist()
         try:
-            raw.write_batch(batch.select(*INGEST_COLUMNS), batch_id)
-            quarantine.write_batch(batch.where(F.col("raw_text").isNull()).select(*POSITION, "value"), batch_id)
+            raw.write_batch(batch.select(*INGEST_COLUMNS), batch_id, query_id(spark, checkpoint))
+            quarantine.write_batch(batch.where(F.col("raw_text").isNull()).select(*POSITION, "value"), batch_id, query_id(spark, checkpoint))
         finally:
             batch.unpersist()
 
@@ -138,7 +146,7 @@ def start_clean_score(spark: SparkSession, topic: Topic, predictions: BatchTable
     rows = clean_score_rows(topic.read_stream(spark), scorer)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        predictions.write_batch(batch, batch_id)
+        predictions.write_batch(batch, batch_id, query_id(spark, checkpoint))
 
     return _start(rows, name, checkpoint, handle, trigger, processing_time)
 
@@ -167,7 +175,7 @@ def start_hourly_sentiment(spark: SparkSession, topic: Topic, snapshots: BatchTa
     counts = hourly_counts(clean_score_rows(topic.read_stream(spark), scorer))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        snapshots.write_batch(batch, batch_id)
+        snapshots.write_batch(batch, batch_id, query_id(spark, checkpoint))
 
     w = (
         counts.writeStream.queryName(name)

@@ -54,6 +54,25 @@ def test_replayed_batch_replaces_itself(spark, tables, scratch_dir):
     assert raw.read(spark, st.INGEST_COLUMNS).count() == rows.count()
 
 
+def test_streams_add_to_a_table_that_holds_rows(spark, tables, scratch_dir):
+    topic = FileTopic(os.path.join(scratch_dir, "topic"))
+    raw = st.BatchTable(os.path.join(scratch_dir, "raw"))
+    _write_topic_part(spark, tables, topic.path, 0, 1)
+    rows = _batch_ingest(spark, tables).limit(5)
+    rows.write.parquet(raw.path)
+    for checkpoint in ("first", "second"):
+        st.run_to_end(st.start_ingest(spark, topic, raw, os.path.join(scratch_dir, checkpoint), trigger="availableNow"))
+    assert raw.read(spark).count() == 5 + 2 * topic.read(spark).count()
+
+
+def test_latest_snapshot_passes_over_an_unfinished_one(spark, scratch_dir):
+    table = st.BatchTable(os.path.join(scratch_dir, "snapshots"))
+    for k in (9, 10):
+        table.write_batch(spark.range(k), k)
+    os.makedirs(os.path.join(table.path, "batch", "11", "_temporary"))
+    assert table.read_latest(spark).count() == 10
+
+
 def test_clean_score_stream_rows(spark, tables, scratch_dir):
     topic = FileTopic(os.path.join(scratch_dir, "topic"), max_files_per_trigger=1)
     _write_topic_part(spark, tables, topic.path, 0, 100)
