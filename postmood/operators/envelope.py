@@ -6,7 +6,8 @@ top-level arrays, wrong member names) give a NULL text and stay, so that the
 row count always equals the message count and nothing is silently lost.
 
 All of this is ``from_json`` against a narrow declared schema, which works the
-same on a batch of messages and on a stream.
+same on a batch of messages and on a stream.  The members are read as variants,
+so that a number can be told from a string of digits.
 """
 
 from __future__ import annotations
@@ -14,12 +15,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postmood.schemas import ENVELOPE
+from postmood.schemas import ENVELOPE_AND_END
 
 POSITION = ["topic", "partition", "offset"]
 
 # created_at values taken as UTC: YYYY-MM-DDTHH:MM:SS, optional fraction, 'Z'.
-CREATED_AT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?Z?$"
+CREATED_AT_PATTERN = r"\A\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?Z?\z"
+
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def decode_value(value: Column) -> Column:
@@ -27,32 +30,57 @@ def decode_value(value: Column) -> Column:
     return F.make_valid_utf8(value.cast("string"))
 
 
-def envelope(value: Column) -> Column:
-    """The parsed envelope struct (``data.id``, ``data.text``, ...), or NULL."""
-    return F.from_json(decode_value(value), ENVELOPE)
+def post_data(value: Column) -> Column:
+    """The payload's ``data`` object as a struct of variants (``id``, ``text``,
+    ``lang``, ``created_at``); NULL unless the whole value is one JSON object.
+
+    A JSON parser stops at the end of the first value and would accept anything
+    after it.  So the value is parsed as the first of two array elements, and
+    counts only if the second is the end mark.  The mark is a hash of the value,
+    which a payload can't bring along itself."""
+    body = decode_value(value)
+    mark = F.xxhash64(body).cast("string")
+    pair = F.from_json(F.concat(F.lit("["), body, F.lit(',{"end":"'), mark, F.lit('"}]')), ENVELOPE_AND_END, STRICT_JSON)
+    whole = (F.size(pair) == 2) & (F.get(pair, F.lit(1)).getField("end") == mark)
+    return F.when(whole, F.get(pair, F.lit(0)).getField("data"))
+
+
+def post_text(data: Column) -> Column:
+    """A string as it is; a number, boolean, object or array as its JSON text."""
+    return data.getField("text").cast("string")
 
 
-def with_envelope(messages: DataFrame, name: str = "envelope") -> DataFrame:
-    return messages.withColumn(name, envelope(F.col("value")))
+def string_member(data: Column, name: str) -> Column:
+    """The member when it is a JSON string, else NULL."""
+    member = data.getField(name)
+    return F.when(F.schema_of_variant(member) == "STRING", member.cast("string"))
 
 
 def parse_envelope(messages: DataFrame) -> DataFrame:
     """One row per message with its position and the post text (or NULL)."""
-    return messages.select(*POSITION, envelope(F.col("value")).getField("data").getField("text").alias("text"))
+    return messages.select(*POSITION, post_text(post_data(F.col("value"))).alias("text"))
+
+
+def given_id(data: Column) -> Column:
+    """The payload's own post id: an integer or a string of decimal digits,
+    within BIGINT range; else NULL."""
+    member = data.getField("id")
+    digits = string_member(data, "id")
+    return F.when(F.schema_of_variant(member) == "BIGINT", F.try_variant_get(member, "$", "bigint")).when(
+        digits.rlike(r"\A[0-9]+\z"), digits.try_cast("bigint")
+    )
 
 
-def post_id(data_id: Column, topic: Column, partition: Column, offset: Column) -> Column:
-    """The post id when the payload carries a decimal one within BIGINT range;
-    otherwise a 64-bit hash of the message position, which a replayed read
-    reproduces exactly.  Never NULL."""
-    given = F.when(data_id.rlike(r"^[0-9]+$"), data_id.try_cast("bigint"))
-    return F.coalesce(given, F.xxhash64(topic, partition, offset))
+def post_id(data: Column, topic: Column, partition: Column, offset: Column) -> Column:
+    """The payload's own id, or else a 64-bit hash of the message position, which
+    a replayed read reproduces exactly.  Never NULL."""
+    return F.coalesce(given_id(data), F.xxhash64(topic, partition, offset))
 
 
 def created_time(created_at: Column, broker_ts: Column) -> Column:
     """``created_at`` read as UTC when it has the ISO form, else the broker time."""
     # One explicit 'Z' makes the parse UTC whatever the session time zone.
-    iso = F.concat(F.regexp_replace(created_at, F.lit("Z$"), F.lit("")), F.lit("Z"))
+    iso = F.concat(F.regexp_replace(created_at, F.lit(r"Z\z"), F.lit("")), F.lit("Z"))
     parsed = F.when(created_at.rlike(CREATED_AT_PATTERN), iso.try_cast("timestamp"))
     return F.coalesce(parsed, broker_ts)
 
@@ -63,15 +91,14 @@ def identify(messages: DataFrame) -> DataFrame:
     Output columns: topic, partition, offset, text (unscrubbed), id, timestamp,
     lang, plus ``value`` so side outputs can keep the original bytes.
     """
-    env = with_envelope(messages)
-    data = F.col("envelope.data")
-    return env.select(
+    data = F.col("data")
+    return messages.withColumn("data", post_data(F.col("value"))).select(
         *POSITION,
         "value",
-        data.getField("text").alias("text"),
-        post_id(data.getField("id"), F.col("topic"), F.col("partition"), F.col("offset")).alias("id"),
-        created_time(data.getField("created_at"), F.col("broker_ts")).alias("timestamp"),
-        data.getField("lang").alias("lang"),
+        post_text(data).alias("text"),
+        post_id(data, F.col("topic"), F.col("partition"), F.col("offset")).alias("id"),
+        created_time(string_member(data, "created_at"), F.col("broker_ts")).alias("timestamp"),
+        string_member(data, "lang").alias("lang"),
     )
 
 
@@ -82,5 +109,4 @@ def row_identity(messages: DataFrame) -> DataFrame:
 
 def quarantine(messages: DataFrame) -> DataFrame:
     """Messages whose payload yields no post text, with their value unchanged."""
-    text = envelope(F.col("value")).getField("data").getField("text")
-    return messages.where(text.isNull()).select(*POSITION, "value")
+    return messages.where(post_text(post_data(F.col("value"))).isNull()).select(*POSITION, "value")

@@ -44,8 +44,8 @@ def decoded_values(spark, tables):
 
 def matching_messages(messages_df: DataFrame, keyword: str = "bitcoin", language: str | None = "en") -> DataFrame:
     """Messages whose post text and language match the keyword rule, unchanged."""
-    data = envelope.envelope(F.col("value")).getField("data")
-    hit = tx.matches_rule(data.getField("text"), data.getField("lang"), keyword, language)
+    data = envelope.post_data(F.col("value"))
+    hit = tx.matches_rule(envelope.post_text(data), envelope.string_member(data, "lang"), keyword, language)
     return messages_df.where(hit)
 
 

@@ -23,21 +23,9 @@ TOPIC_MESSAGE = T.StructType(
 
 # The JSON envelope of a feed payload.  Only the members the jobs use are
 # declared, which keeps the JSON parser from materialising anything else.
-ENVELOPE = T.StructType(
-    [
-        T.StructField(
-            "data",
-            T.StructType(
-                [
-                    T.StructField("id", T.StringType()),
-                    T.StructField("text", T.StringType()),
-                    T.StructField("lang", T.StringType()),
-                    T.StructField("created_at", T.StringType()),
-                ]
-            ),
-        )
-    ]
-)
+_ENVELOPE_MEMBERS = "id VARIANT, text VARIANT, lang VARIANT, created_at VARIANT"
+# A payload and the end mark that follows it while it is parsed.
+ENVELOPE_AND_END = f"ARRAY<STRUCT<data: STRUCT<{_ENVELOPE_MEMBERS}>, end: STRING>>"
 
 # Posts as the raw table keeps them.
 RAW_POSTS = T.StructType(

@@ -85,12 +85,31 @@ def test_hashed_ids_are_stable_and_distinct(spark, drop):
     b = feed.message_identity(spark, drop).repartition(3)
     assert a.exceptAll(b).count() == 0
     msgs = feed.messages(spark, drop)
-    data_id = envelope.envelope(F.col("value")).getField("data").getField("id")
-    fallback = msgs.where(~F.coalesce(data_id.rlike("^[0-9]+$"), F.lit(False)))
+    fallback = msgs.where(envelope.given_id(envelope.post_data(F.col("value"))).isNull())
     hashed = envelope.row_identity(fallback)
     assert hashed.select("id").distinct().count() == hashed.count()
 
 
+def _messages(spark, payloads):
+    return spark.createDataFrame(
+        [("posts", 0, i, dt.datetime(2026, 3, 1), None, p) for i, p in enumerate(payloads)],
+        "topic string, partition int, offset bigint, broker_ts timestamp, key binary, value binary",
+    )
+
+
+def test_identity_follows_json_types(spark):
+    # Invented payloads: the member, and the id or language it must give (None: made up or NULL).
+    ids = [(b"7", 7), (b'"7"', 7), (b"-5", -5), (b'"-5"', None), (b'"7\\n"', None), (b"7.0", None),
+           (b"9223372036854775808", None), (b'"9223372036854775807"', 2**63 - 1), (b"true", None), (b"null", None)]
+    df = _messages(spark, [b'{"data":{"id":' + raw + b"}}" for raw, _ in ids])
+    got = df.select("offset", envelope.given_id(envelope.post_data(F.col("value"))).alias("id")).collect()
+    assert {r.offset: r.id for r in got} == {i: want for i, (_, want) in enumerate(ids)}
+    langs = [(b'"en"', "en"), (b"5", None), (b'["en"]', None), (b'""', "")]
+    df = _messages(spark, [b'{"data":{"lang":' + raw + b"}}" for raw, _ in langs])
+    got = {r.offset: r.lang for r in envelope.row_identity(df).collect()}
+    assert got == {i: want for i, (_, want) in enumerate(langs)}
+
+
 def test_golden_payloads(spark):
     # Invented payloads covering the bad kinds.
     payloads = [
@@ -103,10 +122,15 @@ def test_golden_payloads(spark):
         (b"{oops", None),
         (b"\r\n", None),
         (b'{"data":{"text":"caf\\u00e9"}}', "café"),
+        (b'{"data":{"text":"x"}} tail', None),
+        (b'{"data":{"text":"x"}}] x', None),
+        (b'{"data":{"text":"x"}},{"end":"1"}]', None),
+        (b'{"data":{"text":"x"}', None),
+        (b"{'data':{'text':'x'}}", None),
+        (b'{"data":{"text":NaN}}', None),
+        (b'{"data":{"text":"x"},"a":1,"a":2}', "x"),
+        (b' {"data":{"text":[1,"b"]}}\r\n', '[1,"b"]'),
     ]
-    df = spark.createDataFrame(
-        [("posts", 0, i, dt.datetime(2026, 3, 1), None, p) for i, (p, _) in enumerate(payloads)],
-        "topic string, partition int, offset bigint, broker_ts timestamp, key binary, value binary",
-    )
+    df = _messages(spark, [p for p, _ in payloads])
     got = {r.offset: r.text for r in envelope.parse_envelope(df).collect()}
     assert [got[i] for i in range(len(payloads))] == [t for _, t in payloads]
