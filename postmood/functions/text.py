@@ -14,8 +14,6 @@ whole-stage-codegen span.  No Python runs per row.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -179,17 +177,12 @@ def scrub_then_normalize_frame(df: DataFrame, column: str = "text",
 # ------------------------------------------------------------- keyword rules
 
 
-def keyword_pattern(keyword: str) -> str:
-    """Case-insensitive whole-token regex for ``keyword``; the keyword is quoted."""
-    return rf"(?iu)(?<![{TOKEN_CLASS}]){re.escape(keyword)}(?![{TOKEN_CLASS}])"
-
-
 def rule_predicate(text: Column | str, lang: Column | str, keyword: str, language: str | None) -> Column:
     """The rule as a filter condition (NULL where text or language is NULL).
 
     The language test comes first as a plain equality, so a Parquet scan can
-    skip row groups by it before any regex runs."""
-    hit = _col(text).rlike(keyword_pattern(keyword))
+    skip row groups by it before any text is split."""
+    hit = F.array_contains(lower_tokens(text), F.lower(F.lit(keyword)))
     if language is not None:
         hit = (_col(lang) == F.lit(language)) & hit
     return hit

@@ -26,6 +26,7 @@ import unicodedata
 from collections.abc import Iterator
 
 import pandas as pd
+import regex as re
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,89 +35,20 @@ from pyspark.sql import types as T
 PAD, UNK, CLS, SEP = "[PAD]", "[UNK]", "[CLS]", "[SEP]"
 MAX_TOKENS = 280
 MAX_WORD_CHARS = 100
-# A vocabulary is a fixed model artefact (typically ~30,000 pieces); a larger
-# table is refused rather than broadcast.
+# The vocabulary is sent to every executor, so a larger table is refused.
 MAX_VOCAB = 1_000_000
 
-# CJK ideograph blocks: U+4E00-9FFF, U+3400-4DBF, U+20000-2A6DF, U+2A700-2B73F,
-# U+2B740-2B81F, U+2B820-2CEAF, U+F900-FAFF, U+2F800-2FA1F.
-CJK_RANGES = [
-    (0x4E00, 0x9FFF),
-    (0x3400, 0x4DBF),
-    (0x20000, 0x2A6DF),
-    (0x2A700, 0x2B73F),
-    (0x2B740, 0x2B81F),
-    (0x2B820, 0x2CEAF),
-    (0xF900, 0xFAFF),
-    (0x2F800, 0x2FA1F),
-]
-
-
-def _is_whitespace(ch: str) -> bool:
-    return ch in " \t\n\r" or unicodedata.category(ch) == "Zs"
-
-
-def _is_control(ch: str) -> bool:
-    return ch not in "\t\n\r" and unicodedata.category(ch) in ("Cc", "Cf")
-
-
-def _is_punctuation(ch: str) -> bool:
-    cp = ord(ch)
-    if 33 <= cp <= 47 or 58 <= cp <= 64 or 91 <= cp <= 96 or 123 <= cp <= 126:
-        return True
-    return unicodedata.category(ch).startswith("P")
-
-
-def _is_cjk(ch: str) -> bool:
-    cp = ord(ch)
-    return any(lo <= cp <= hi for lo, hi in CJK_RANGES)
-
-
-def _cjk_class() -> str:
-    return "".join(f"\\U{lo:08x}-\\U{hi:08x}" for lo, hi in CJK_RANGES)
-
-
-try:
-    import regex as _re
-
-    # Combining marks and control characters other than tab, LF and CR.
-    _DROP = _re.compile(r"[\p{Mn}\p{Cc}\p{Cf}--[\t\n\r]]", _re.V1)
-    # A punctuation character or an ideograph alone, or a run of other
-    # characters that are not whitespace.
-    _SINGLE = rf"[\p{{P}}!-/:-@\[-`{{-~{_cjk_class()}]"
-    _WORD = _re.compile(rf"{_SINGLE}|[^ \t\n\r\p{{Zs}}\p{{P}}!-/:-@\[-`{{-~{_cjk_class()}]+", _re.V1)
-except ImportError:
-    _re = None
+# Combining marks and control characters other than tab, LF and CR.
+_DROP = re.compile(r"[\p{Mn}\p{Cc}\p{Cf}--[\t\n\r]]", re.V1)
+# Unicode punctuation, the other printable ASCII signs, and ideographs with their
+# compatibility forms (U+F900-FAFF, U+2F800-2FA1F).
+_SINGLE = r"\p{P}!-/:-@\[-`{-~\p{Unified_Ideograph}\uf900-\ufaff\U0002f800-\U0002fa1f"
+_WORD = re.compile(rf"[{_SINGLE}]|[^\s\p{{Z}}{_SINGLE}]+", re.V1)
 
 
 def basic_words(text: str) -> list[str]:
     """Steps 1 and 2: normalised words, punctuation and ideographs split off."""
-    if _re is not None:
-        return _WORD.findall(_DROP.sub("", unicodedata.normalize("NFD", text.lower())))
-    return _basic_words_slow(text)
-
-
-def _basic_words_slow(text: str) -> list[str]:
-    decomposed = unicodedata.normalize("NFD", text.lower())
-    words: list[str] = []
-    current: list[str] = []
-    for ch in decomposed:
-        if unicodedata.category(ch) == "Mn" or _is_control(ch):
-            continue
-        if _is_whitespace(ch):
-            if current:
-                words.append("".join(current))
-                current = []
-        elif _is_punctuation(ch) or _is_cjk(ch):
-            if current:
-                words.append("".join(current))
-                current = []
-            words.append(ch)
-        else:
-            current.append(ch)
-    if current:
-        words.append("".join(current))
-    return words
+    return _WORD.findall(_DROP.sub("", unicodedata.normalize("NFD", text.lower())))
 
 
 def word_pieces(word: str, vocab: dict[str, int], unk: int) -> list[int]:
@@ -152,11 +84,11 @@ def encode(text: str | None, vocab: dict[str, int], max_tokens: int = MAX_TOKENS
     return [vocab[CLS]] + ids[: max(max_tokens - 2, 0)] + [vocab[SEP]]
 
 
-def load_vocab(vocab_df: DataFrame) -> dict[str, int]:
-    """The vocabulary table as a dict, after checking it is small enough."""
+def load_vocab(vocab_df: DataFrame, max_vocab: int = MAX_VOCAB) -> dict[str, int]:
+    """The vocabulary table as a dict; an error if it has over ``max_vocab`` pieces."""
     n = vocab_df.count()
-    if n > MAX_VOCAB:
-        raise ValueError(f"vocabulary has {n} pieces, more than {MAX_VOCAB}")
+    if n > max_vocab:
+        raise ValueError(f"vocabulary has {n} pieces, more than {max_vocab}")
     vocab = {r.piece: int(r.token_id) for r in vocab_df.select("piece", "token_id").collect()}
     missing = [t for t in (PAD, UNK, CLS, SEP) if t not in vocab]
     if missing:
@@ -164,13 +96,14 @@ def load_vocab(vocab_df: DataFrame) -> dict[str, int]:
     return vocab
 
 
-def encoder(spark: SparkSession, vocab_df: DataFrame, max_tokens: int = MAX_TOKENS):
+def encoder(spark: SparkSession, vocab_df: DataFrame, max_tokens: int = MAX_TOKENS,
+            max_vocab: int = MAX_VOCAB):
     """A column function text -> ARRAY<INT> of piece ids.
 
     The encoding helpers are shipped by value with the UDF, so executors need
-    only pandas and PySpark, not this package."""
+    only pandas, regex and PySpark, not this package."""
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    bc = spark.sparkContext.broadcast(load_vocab(vocab_df))
+    bc = spark.sparkContext.broadcast(load_vocab(vocab_df, max_vocab))
 
     @F.pandas_udf(T.ArrayType(T.IntegerType()))
     def encode_batch(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:

@@ -13,14 +13,10 @@ from pyspark.sql import functions as F
 
 from postmood.functions.text import lower_tokens, rule_predicate
 
-# Filter rules are a small, fixed configuration table; a rules table larger
-# than this is joined by shuffle instead of being broadcast.
-MAX_BROADCAST_RULES = 10_000
-
 
 def rule_filter(posts: DataFrame, keyword: str, language: str | None,
                 text_col: str = "text", lang_col: str = "lang") -> DataFrame:
-    """Rows matching one rule; one regex test per row, no shuffle."""
+    """Rows matching one rule, without a shuffle."""
     return posts.where(rule_predicate(F.col(text_col), F.col(lang_col), keyword, language))
 
 
@@ -35,12 +31,9 @@ def rule_match(posts: DataFrame, rules: DataFrame, text_col: str = "text",
     keeps all post columns plus ``rule_id`` and ``tag``; repeated post rows
     give repeated pairs.
     """
-    n_rules = rules.count()
     r = rules.select(
         "rule_id", "tag", F.lower(F.col("keyword")).alias("__kw"), F.col("lang").alias("__rule_lang")
     )
-    if n_rules <= MAX_BROADCAST_RULES:
-        r = F.broadcast(r)
     tokens = posts.withColumn("__tok", F.explode(lower_tokens(F.col(text_col))))
     joined = tokens.join(r, tokens["__tok"] == r["__kw"], "inner")
     lang_ok = F.col("__rule_lang").isNull() | (F.col(lang_col) == F.col("__rule_lang"))

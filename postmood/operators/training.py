@@ -2,8 +2,8 @@
 
 The classifier is a bag-of-words logistic regression: words -> hashed term
 counts (sparse vectors) -> ``LogisticRegression``.  Training runs in rounds:
-round ``r`` is the model after ``r x iterations_per_round`` optimiser
-iterations from the same start, and after each round the model is scored on
+round ``r`` is the model after up to ``2 ** (r - 1)`` optimiser iterations from the
+same start, so that all rounds together cost less than two of the last.  After each round the model is scored on
 the validation rows.  Training stops after ``patience`` rounds without a
 strictly lower validation log loss and keeps the best round's model.  Every
 fit is deterministic for a given input, so a round's model is reproducible.
@@ -64,8 +64,7 @@ def two_class(df: DataFrame, label: str = "label") -> DataFrame:
 @dataclass
 class TrainConfig:
     num_features: int = 1 << 18
-    iterations_per_round: int = 5
-    max_rounds: int = 12
+    max_rounds: int = 8
     patience: int = 3
     seed: int = 0
     reg_param: float = 0.0
@@ -144,7 +143,7 @@ def fit_with_early_stopping(train: DataFrame, validation: DataFrame, cfg: TrainC
     def fit_round(r: int):
         lr = LogisticRegression(
             featuresCol=_FEATURES, labelCol=label, predictionCol=_PRED, probabilityCol=_PROB,
-            rawPredictionCol=_RAW, maxIter=r * cfg.iterations_per_round, regParam=cfg.reg_param,
+            rawPredictionCol=_RAW, maxIter=2 ** (r - 1), regParam=cfg.reg_param,
             family="binomial",
         )
         m = lr.fit(train_f)

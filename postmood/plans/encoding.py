@@ -9,7 +9,7 @@ from postmood.functions import wordpiece as wp
 from postmood.operators import training as tr
 from postmood.plans.scoring import labelled_corpus, processed
 from postmood.schemas import WORDPIECE_VOCAB
-from postmood.sources.tables import TableFolder, reuse, spread
+from postmood.sources.tables import TableFolder, materialize, scratch_path
 
 
 def validation_split(spark: SparkSession, tables: str, seed: int = 0) -> DataFrame:
@@ -24,7 +24,7 @@ def _encoder(spark, tables, max_tokens=wp.MAX_TOKENS):
 def encoded_posts(spark: SparkSession, tables: str) -> DataFrame:
     """Every processed post as [CLS] + subword ids + [SEP], unpadded."""
     enc = _encoder(spark, tables)
-    return spread(processed(spark, tables)).select("id", "text", enc(F.col("text")).alias("input_ids"))
+    return processed(spark, tables).select("id", "text", enc(F.col("text")).alias("input_ids"))
 
 
 def padded_posts(spark: SparkSession, tables: str) -> DataFrame:
@@ -32,13 +32,13 @@ def padded_posts(spark: SparkSession, tables: str) -> DataFrame:
 
     The encodings are computed once and read twice: for the longest length
     and for the padding."""
-    padded = wp.pad_and_mask(reuse(encoded_posts(spark, tables)))
+    padded = wp.pad_and_mask(materialize(encoded_posts(spark, tables), scratch_path(spark, "encoded")))
     return padded.select("id", "input_ids", "token_type_ids", "attention_mask")
 
 
 def encoded_corpus(spark: SparkSession, tables: str) -> DataFrame:
     """Encoded training examples for every prepared corpus row, label kept."""
     enc = _encoder(spark, tables)
-    rows = spread(labelled_corpus(spark, tables)).select("text", enc(F.col("text")).alias("input_ids"), "label")
-    padded = wp.pad_and_mask(reuse(rows))
+    rows = labelled_corpus(spark, tables).select("text", enc(F.col("text")).alias("input_ids"), "label")
+    padded = wp.pad_and_mask(materialize(rows, scratch_path(spark, "encoded")))
     return padded.select("text", "input_ids", "token_type_ids", "attention_mask", F.col("label").alias("labels"))

@@ -23,10 +23,10 @@ from postmood.functions import text as tx
 from postmood.operators import training as tr
 from postmood.operators.incremental import new_rows
 from postmood.operators.metrics import classification_metrics
-from postmood.operators.model import FixedScorer, Scorer
+from postmood.operators.model import Scorer
 from postmood.schemas import PREDICTED_POSTS, PROCESSED_POSTS, TRAINING
 from postmood.sources.corpus_csv import ParsedCorpus
-from postmood.sources.tables import Table, conform, materialize, scratch_path, spread
+from postmood.sources.tables import Table, conform, materialize, scratch_path
 
 
 def _stage_and_append(spark: SparkSession, rows: DataFrame, target: Table, purpose: str) -> DataFrame:
@@ -35,11 +35,15 @@ def _stage_and_append(spark: SparkSession, rows: DataFrame, target: Table, purpo
     return staged
 
 
+def _stage_ids(ids: DataFrame) -> DataFrame:
+    return materialize(ids, scratch_path(ids.sparkSession, "new-ids"))
+
+
 def clean_new_posts(raw: DataFrame, processed: DataFrame, max_chars: int = tx.MAX_CHARS) -> DataFrame:
     """Raw rows whose id the processed table lacks, normalised and length-checked.
 
     Output columns: text, id, timestamp (the processed table's layout)."""
-    todo = new_rows(raw.select("text", "id", "timestamp"), processed)
+    todo = new_rows(raw.select("text", "id", "timestamp"), processed, stage=_stage_ids)
     todo = todo.where(F.col("text").isNotNull())
     return tx.normalize_frame(todo, max_chars=max_chars).select("text", "id", "timestamp")
 
@@ -51,14 +55,14 @@ def incremental_clean(spark: SparkSession, raw: Table, processed: Table,
     Only a missing processed table counts as empty (the first run creates
     it); any other read failure propagates.  A rerun without new raw rows
     appends nothing."""
-    raw_df = spread(raw.read(spark).select("text", "id", "timestamp"))
+    raw_df = raw.read(spark).select("text", "id", "timestamp")
     known = processed.read_or_empty(spark, PROCESSED_POSTS)
     return _stage_and_append(spark, clean_new_posts(raw_df, known, max_chars), processed, "clean")
 
 
 def score_new_posts(processed: DataFrame, predicted: DataFrame, scorer: Scorer) -> DataFrame:
     """Processed rows whose id the prediction table lacks, with their class."""
-    todo = new_rows(processed.select("text", "id", "timestamp"), predicted)
+    todo = new_rows(processed.select("text", "id", "timestamp"), predicted, stage=_stage_ids)
     return scorer.classify(todo).select("text", "id", "timestamp", "sentiment")
 
 
@@ -112,6 +116,7 @@ def train_and_evaluate(spark: SparkSession, training: DataFrame, models_dir: str
 
     Rows whose label is not 0.0 or 1.0 are not trained on; their count is
     reported as ``set_aside``."""
+    training = materialize(training, scratch_path(spark, "training"))
     set_aside = training.where(~F.coalesce(F.col("label").isin(0.0, 1.0), F.lit(False))).count()
     data = tr.split(tr.two_class(training), cfg.seed)
     fitted = tr.fit_with_early_stopping(
@@ -134,7 +139,10 @@ def refresh(spark: SparkSession, raw: Table, processed: Table, predicted: Table,
     Steps run strictly in order and an error in any of them stops the run.
     With ``retrain`` the training table is rebuilt from ``corpus``, a new
     dated model is trained and saved, and scoring uses that saved model.
-    Returns the rows appended to the prediction table."""
+    Without it, posts are scored by ``scorer`` or the latest model saved under
+    ``models_dir``.  Returns the rows appended to the prediction table."""
+    if scorer is None and models_dir is None:
+        raise ValueError("give a scorer or a models folder")
     incremental_clean(spark, raw, processed).count()
     if retrain:
         if corpus is None or training is None or models_dir is None:
@@ -142,6 +150,4 @@ def refresh(spark: SparkSession, raw: Table, processed: Table, predicted: Table,
         table = prepare_training(spark, corpus, training, quarantine)
         report = train_and_evaluate(spark, table, models_dir, cfg)
         scorer = tr.PipelineScorer(tr.load_model(spark, models_dir, report.model_path.rsplit("/", 1)[-1]))
-    elif scorer is None:
-        scorer = FixedScorer() if models_dir is None else None
     return incremental_score(spark, processed, predicted, scorer, models_dir)

@@ -194,17 +194,10 @@ class TableFolder:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared folder for lineage cuts and job scratch data.
-
-    It is read from the session (``spark.checkpoint.dir`` or the context's
-    checkpoint folder); jobs never fall back to a machine-local folder.
-    """
-    d = spark.sparkContext.getCheckpointDir()
-    if not d:
-        d = spark.conf.get("spark.checkpoint.dir", None)
-    if not d:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
-    return d.rstrip("/")
+    """The cluster's shared folder for lineage cuts and job scratch data: the
+    session's checkpoint folder, or its warehouse where none is set."""
+    folder = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    return (folder or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
@@ -220,25 +213,3 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     schema = df.schema
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.schema(schema).parquet(path)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a frame over the cluster before Python-side work when its scan
-    gives fewer partitions than there are cores (a small file with one row
-    group lands in one task).  Large inputs already split by the scan pass
-    through without a shuffle."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
-def reuse(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once for several reads.
-
-    With a shared checkpoint folder the rows are written there (the copy
-    survives lost executors and cuts the lineage); without one they are kept
-    in executor memory and disk."""
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df.persist()

@@ -6,6 +6,7 @@ import csv
 import io
 import os
 import re
+import unicodedata
 
 import pyarrow.parquet as pq
 import pytest
@@ -15,7 +16,7 @@ from postmood.functions import wordpiece as wp
 from postmood.operators import training as tr
 from postmood.operators.metrics import classification_metrics
 from postmood.plans import encoding
-from postmood.sources.corpus_csv import parse_corpus_files
+from postmood.sources.corpus_csv import parse_corpus_files, read_large_csv
 
 INT = re.compile(r"^[+-]?[0-9]+$")
 
@@ -39,6 +40,39 @@ def test_golden_csv(spark):
     assert sorted((r.fields, r.record[:3]) for r in parsed.rejects.collect()) == [(5, '"0"'), (6, '"x"')]
 
 
+def test_csv_edge_cases(spark):
+    # Invented records: few fields, quotes inside a field, an empty first field, a lone CR, text after a closing quote.
+    body = b'junk\n4,5,d,q,u,say "hi" now\n,1,d,q,u,t\n0,6,d,q,u,a\rb\r\n\n0,7,d,q,u,"a""b"c\n0,8,d,q,,"open, \n end'
+    parsed = parse_corpus_files(spark.createDataFrame([("f", body)], "file_name string, body binary"))
+    got = sorted((r.time, r.username, r.text) for r in parsed.rows.collect())
+    assert got == [(5, "u", 'say "hi" now'), (6, "u", "a\rb"), (7, "u", 'a"bc'), (8, None, "open, \n end")]
+    assert sorted((r.fields, r.record) for r in parsed.rejects.collect()) == [(1, "junk"), (6, ",1,d,q,u,t")]
+
+
+@pytest.mark.parametrize("block", [7, 64, 1000])
+def test_large_csv_is_the_same_wherever_it_is_divided(spark, scratch_dir, block):
+    # Invented records with line breaks, doubled quotes and both line ends.
+    texts = ['plain', '"a\nb"', '"say ""hi"",\n\n""\r\n"', 'in "the" middle', '"é\n,""x"', '', '"' + "long\n" * 40 + '"']
+    body = "".join(
+        f'{i % 5},{i},d,q,u,{texts[i % 7]}' + ("\r\n" if i % 2 else "\n") + ("bad,\"\n\"\n" if i % 9 == 0 else "") for i in range(60)
+    ).encode("latin-1")
+    with open(f"{scratch_dir}/corpus.csv", "wb") as f:
+        f.write(body)
+    whole = parse_corpus_files(spark.createDataFrame([("corpus.csv", body)], "file_name string, body binary"))
+    kept = {k: spark.conf.get(k) for k in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", block)
+        spark.conf.set("spark.sql.files.openCostInBytes", 1)
+        divided = read_large_csv(spark, f"{scratch_dir}/corpus.csv")
+        rows, rejects = divided.rows.collect(), divided.rejects.collect()
+    finally:
+        for k, v in kept.items():
+            spark.conf.set(k, v)
+    assert len(rows) == 60 and len(rejects) == 7
+    assert sorted(rows, key=repr) == sorted(whole.rows.collect(), key=repr)
+    assert sorted(rejects) == sorted(whole.rejects.collect())
+
+
 @pytest.mark.parametrize("name", ["sf0.01", "odd"])
 def test_csv_matches_python_reader(spark, tables, name):
     drop = os.path.join(os.path.dirname(tables), name)
@@ -79,10 +113,29 @@ def test_golden_tokens(spark, text, ids, mask):
     assert row.input_ids == ids and row.attention_mask == mask and row.token_type_ids == [0] * 6
 
 
-def test_fast_and_slow_word_splitters_agree(tables):
+def _words_by_character(text):
+    """The splitting rules, one character at a time."""
+    out, current = [], ""
+    for ch in unicodedata.normalize("NFD", text.lower()) + " ":
+        kind = unicodedata.category(ch)
+        if kind == "Mn" or (kind in ("Cc", "Cf") and ch not in "\t\n\r"):
+            continue
+        alone = kind[0] == "P" or (ch.isascii() and ch.isprintable() and not ch.isalnum() and ch != " ")
+        alone = alone or unicodedata.name(ch, "").startswith(("CJK UNIFIED IDEOGRAPH", "CJK COMPATIBILITY IDEOGRAPH"))
+        if alone or ch in "\t\n\r" or kind[0] == "Z":
+            out += [current] if current else []
+            out += [ch] if alone else []
+            current = ""
+        else:
+            current += ch
+    return out
+
+
+def test_words_follow_the_rules_character_by_character(tables):
     texts = pq.read_table(f"{tables}/raw_posts.parquet").column("text").to_pylist()
-    for t in [x for x in texts if x] + ["áb​c d\x0be 漢字x ¡hola!", "\x00\x7f\t\r\n"]:
-        assert wp.basic_words(t) == wp._basic_words_slow(t)
+    odd = ["áb\u200bc d\x0be 漢字x ¡hola!", "\x00\x7f\t\r\n", "a\u2028b\u2029c", "x\U00030000y\U0002ceb0z\uf900", "a$b_c~"]
+    for t in [x for x in texts if x] + odd:
+        assert wp.basic_words(t) == _words_by_character(t)
 
 
 def test_padded_encodings_have_one_length(spark, tables):
