@@ -33,6 +33,7 @@ from postmood.functions import text as tx
 from postmood.functions.scoring import fixed_sentiment, utc_hour
 from postmood.operators.envelope import POSITION, identify
 from postmood.operators.model import Scorer
+from postmood.operators.rules import rule_match
 from postmood.schemas import INGESTED_POSTS
 from postmood.sources.tables import ParquetTable, newest_file
 from postmood.sources.topic import Topic
@@ -151,6 +152,23 @@ def start_clean_score(spark: SparkSession, topic: Topic, predictions: BatchTable
     return _start(rows, name, checkpoint, handle, trigger, processing_time)
 
 
+def rule_match_rows(messages: DataFrame, rules: DataFrame) -> DataFrame:
+    """One row per message and rule that its unscrubbed text and language match."""
+    return rule_match(identify(messages), rules).select(*POSITION, "rule_id", "tag", "id", "timestamp")
+
+
+def start_rule_match(spark: SparkSession, topic: Topic, rules: DataFrame, matches: BatchTable, checkpoint: str,
+                     trigger: str | None = None, processing_time: str | None = None,
+                     name: str = "match_rules") -> StreamingQuery:
+    """Tag each message with every filter rule it satisfies; append per micro-batch."""
+    rows = rule_match_rows(topic.read_stream(spark), rules)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        matches.write_batch(batch, batch_id, query_id(spark, checkpoint))
+
+    return _start(rows, name, checkpoint, handle, trigger, processing_time)
+
+
 def hourly_counts(scored: DataFrame) -> DataFrame:
     """Running rows, positive and negative per UTC hour of the post time."""
     return scored.groupBy(utc_hour(F.col("timestamp")).alias("hour")).agg(

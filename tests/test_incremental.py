@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from postmood.operators.audits import coverage
 from postmood.operators.incremental import match_status_join, new_rows
 from postmood.operators.model import FixedScorer
 from postmood.plans import jobs, scoring
@@ -47,6 +48,26 @@ def test_match_status_multiplies_repeated_ids(spark):
     ]
 
 
+def test_many_rows_without_an_id(spark):
+    left = spark.range(500).select(F.col("id").cast("string").alias("text"), F.lit(None).cast("bigint").alias("id"), F.lit(T0).alias("timestamp"))
+    alone = match_status_join(left, _frame(spark, [1, 2]))
+    assert alone.count() == 500 and alone.where("merge_status = 'both'").count() == 0
+    matched = match_status_join(left, _frame(spark, [None, None, 1]))
+    assert matched.where("merge_status = 'both'").count() == 1000 == matched.count()
+
+
+def test_only_ids_are_compared(spark):
+    compared = []
+    new_rows(_frame(spark, [1, 2]), _frame(spark, [1]), stage=lambda keys: compared.append(keys) or keys)
+    assert [keys.columns for keys in compared] == [["id"]] and _ids(compared[0]) == [2]
+
+
+def test_ids_are_counted_by_the_tables_that_hold_them(spark):
+    ids = lambda *values: spark.createDataFrame([(v,) for v in values], "id bigint")
+    got = coverage(raw=ids(1, 1, 2, None, 5), processed=ids(2, 3), predicted=ids()).collect()
+    assert sorted(map(tuple, got)) == [(False, True, False, 1, 3, 3), (True, False, False, 2, 1, 5), (True, True, False, 1, 2, 2)]
+
+
 def test_plans_use_anti_joins_and_no_python(spark, tables):
     plan = scoring.unprocessed_rows(spark, tables)._jdf.queryExecution().executedPlan().toString()
     assert "LeftAnti" in plan

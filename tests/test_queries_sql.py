@@ -6,12 +6,15 @@ import duckdb
 import pytest
 
 from rowcompare import assert_same_rows
-from postmood.plans import cleaning, scoring
+from postmood.plans import audits, cleaning, scoring
 
 TABLES = ["raw_posts", "processed_posts", "predicted_posts", "corpus_rows", "feed_messages",
-          "filter_rules", "wordpiece_vocab", "corpus_files"]
+          "filter_rules", "wordpiece_vocab", "corpus_files", "corpus_updates", "predicted_versions"]
 
 CHECKED = [
+    (audits.model_drift, audits.MODEL_DRIFT_SQL),
+    (audits.mood_shifts, audits.MOOD_SHIFTS_SQL),
+    (audits.corpus_duplicates, audits.CORPUS_DUPLICATES_SQL),
     (cleaning.scrubbed_texts, cleaning.SCRUBBED_TEXTS_SQL),
     (cleaning.trimmed_texts, cleaning.TRIMMED_TEXTS_SQL),
     (cleaning.texts_without_newlines, cleaning.TEXTS_WITHOUT_NEWLINES_SQL),

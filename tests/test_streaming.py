@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 from pyspark.sql import functions as F
 
@@ -65,6 +66,22 @@ def test_streams_add_to_a_table_that_holds_rows(spark, tables, scratch_dir):
     assert raw.read(spark).count() == 5 + 2 * topic.read(spark).count()
 
 
+def test_streamed_rule_matches_follow_the_rules(spark, tables, scratch_dir):
+    topic = FileTopic(os.path.join(scratch_dir, "topic"), max_files_per_trigger=1)
+    _write_topic_part(spark, tables, topic.path, 0, 100)
+    rules = TableFolder(tables).read(spark, "filter_rules")
+    matches = st.BatchTable(os.path.join(scratch_dir, "matches"))
+    for _ in range(2):
+        st.run_to_end(st.start_rule_match(spark, topic, rules, matches, os.path.join(scratch_dir, "ckpt"), trigger="availableNow"))
+    got = sorted((r.partition, r.offset, r.rule_id) for r in matches.read(spark).collect())
+    want = []
+    for m in envelope.identify(topic.read(spark)).collect():
+        tokens = {t.lower() for t in re.findall(r"[^\W]+", m.text or "")}
+        want += [(m.partition, m.offset, r.rule_id) for r in rules.collect()
+                 if r.keyword.lower() in tokens and r.lang in (None, m.lang)]
+    assert want and got == sorted(want)
+
+
 def test_latest_snapshot_passes_over_an_unfinished_one(spark, scratch_dir):
     table = st.BatchTable(os.path.join(scratch_dir, "snapshots"))
     for k in (9, 10):
