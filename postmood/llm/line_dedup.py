@@ -11,6 +11,8 @@ from postmood.llm.staging import staged
 RATIO = 0.1
 #: and at least this many of them, as a share means little on a small site.
 MIN_PAGES = 10
+#: Characters at either end of a line by which an edited copy of it is known.
+END = 16
 
 
 def _fingerprint(line: Column) -> Column:
@@ -18,26 +20,41 @@ def _fingerprint(line: Column) -> Column:
     return F.struct(F.xxhash64(line).alias("a"), F.hash(line).alias("b"))
 
 
+def _read_line(line: Column) -> Column:
+    """A line's fingerprint and hashes of its two ends."""
+    return F.struct(_fingerprint(line).alias("line"), F.xxhash64(F.substring(line, 1, END)).alias("head"), F.xxhash64(F.substring(line, -END, END)).alias("tail"))
+
+
 def boilerplate_lines(docs: DataFrame, ratio: float = RATIO, min_pages: int = MIN_PAGES) -> DataFrame:
     """Per site (``source``), the fingerprints of its boilerplate lines.
 
     Lines are compared without white space at their ends; blank lines don't
-    count.  A site has fewer than (lines per page / ``ratio``) such lines."""
-    pages = docs.where(F.col("source").isNotNull()).select(
-        F.col("source").alias("site"),
-        F.array_distinct(F.transform(F.split(F.coalesce("text", F.lit("")), "\n"), lambda x: _fingerprint(F.trim(x)))).alias("lines"),
-    )
-    totals = pages.groupBy("site").agg(F.count("*").alias("pages"))
-    counts = (
-        pages.select("site", F.explode("lines").alias("line"))
-        .where(F.col("line") != _fingerprint(F.lit("")))
-        .groupBy("site", "line")
+    count.  A site has fewer than (lines per page / ``ratio``) such lines.
+
+    An article that a site holds many times must not pass for boilerplate.  So
+    pages with the same lines count once, and a frequent line must also have its
+    share of the pages with a line of their own: one that isn't frequent and
+    neither starts nor ends like a frequent one, as an edited line would."""
+    lines = F.filter(F.transform(F.split(F.coalesce("text", F.lit("")), "\n"), lambda x: _read_line(F.trim(x))), lambda x: x["line"] != _fingerprint(F.lit("")))
+    pages = docs.where(F.col("source").isNotNull()).select(F.col("source").alias("site"), F.array_distinct(lines).alias("lines"))
+    pages = staged(pages.dropDuplicates(), "site-pages")
+    frequent = (
+        pages.select("site", F.explode("lines").alias("x"))
+        .groupBy("site", "x")
         .agg(F.count("*").alias("holding"))
         .where(F.col("holding") >= min_pages)
+        .join(pages.groupBy("site").agg(F.count("*").alias("pages")), "site")
+        .where(F.col("holding") > ratio * F.col("pages"))
+        .groupBy("site")
+        .agg(F.collect_list("x").alias("frequent"))
     )
+    known = lambda x, part: F.array_contains(F.col(f"frequent.{part}"), x[part])
+    own = pages.join(staged(frequent, "frequent-lines"), "site").where(F.exists("lines", lambda x: ~(known(x, "line") | known(x, "head") | known(x, "tail"))))
+    held = F.filter("lines.line", lambda x: F.array_contains("frequent.line", x))
+    counts = own.select("site", F.explode(held).alias("line")).groupBy("site", "line").agg(F.count("*").alias("holding"))
     return (
-        counts.join(totals, "site")
-        .where(F.col("holding") > ratio * F.col("pages"))
+        counts.join(own.groupBy("site").agg(F.count("*").alias("pages")), "site")
+        .where((F.col("holding") >= min_pages) & (F.col("holding") > ratio * F.col("pages")))
         .groupBy("site")
         .agg(F.collect_list("line").alias("boilerplate"))
     )

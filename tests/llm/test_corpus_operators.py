@@ -76,6 +76,18 @@ def test_boilerplate(spark):
     assert out[20] == ("Menu\nx", 0) and out[21] == (None, 0) and out[22] == ("Menu", 0)
 
 
+def test_a_copied_article_is_no_boilerplate(spark):
+    # Invented pages of one site: 20 of their own, 15 copies of an article and 15 copies with a word changed.
+    article = [f"Sentence {k} of the story tells what happened at place {k} on that day." for k in range(8)]
+    edited = [[x.replace("happened", f"occurred{i}") if k == i % 8 else x for k, x in enumerate(article)] for i in range(15)]
+    pages = [[f"Page {i} has a text that no other page has."] for i in range(20)] + [article] * 15 + edited
+    rows = [(i, "\n".join(["Menu", *lines]), "host") for i, lines in enumerate(pages)]
+    cleaned = line_dedup.drop_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    assert {r["doc_id"]: r["text"] for r in cleaned.collect()} == {i: "\n".join(lines) for i, lines in enumerate(pages)}
+    kept = near_dups.near_duplicates(cleaned).where("doc_id = component_id").select("doc_id")
+    assert sorted(r["doc_id"] for r in kept.collect() if r["doc_id"] >= 20) == [20]
+
+
 def test_repeated_passages(docs, texts):
     words = {i: (t or "").encode().split() for i, t in sorted(texts.items())}
     first: dict = {}
