@@ -17,8 +17,8 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 #: Elements that stand in a line of text and don't end a block.
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
 #: Elements that are never part of an article.
-NEVER = frozenset("head title script style noscript template nav footer aside form button select textarea iframe svg object canvas dialog menu".split())
-#: Words of a class, id or role that mark such parts.
+NEVER = frozenset("head title script style noscript template nav footer aside button select textarea iframe svg object canvas dialog menu".split())
+#: Words of a class, id or role that mark such parts, unless the article lies in them.
 MARKED = re.compile(
     r"(?<![a-z])(ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|footer|header|masthead|menu|modal|"
     r"nav|navbar|navigation|newsletter|notices?|popup|promo\w*|related|replies|search|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)(?![a-z])"
@@ -28,6 +28,9 @@ CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td
 PUNCTUATION = re.compile(r"[.,;:!?…。，、！？]")
 #: Tag paths count as content from this share of the best path's ratio.
 THRESHOLD = 0.1
+#: The article lies outside of a suspect element if blocks there have at least
+#: this share of the length of blocks in it.
+CLEAR = 1 / 3
 
 
 class _Page(HTMLParser):
@@ -35,7 +38,7 @@ class _Page(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple] = []  # (tag, number, dropped, in an article)
+        self.open: list[tuple] = []  # (tag, number, dropped, in an article, suspect)
         self.blocks: list[dict] = []
         self.text: list[str] = []
         self.linked = self.count = 0
@@ -49,6 +52,8 @@ class _Page(HTMLParser):
                 "nodes": [x[1] for x in place],
                 "path": "/".join(x[0] for x in place),
                 "article": next((x[1] for x in place if x[0] in ("article", "main")), None),
+                "named": any(x[0] in ("article", "main") and not x[4] for x in place),
+                "suspects": [x[1] for x in place if x[4] and x[0] not in ("article", "main")],
                 "linked": self.linked,
             })
         self.text, self.linked = [], 0
@@ -63,13 +68,13 @@ class _Page(HTMLParser):
         if tag not in INLINE:
             self.end_block()
             self._close_like(tag)
-        above = self.open[-1] if self.open else ("", 0, False, False)
+        above = self.open[-1] if self.open else ("", 0, False, False, False)
         named = " ".join(v.lower() for k, v in attrs if k in ("class", "id", "role") and v)
         inside = above[3] or tag in ("article", "main")
         drop = tag in NEVER or (tag == "header" and not above[3]) or any(k == "hidden" for k, _ in attrs)
-        drop = drop or (tag not in ("html", "body", "article", "main") and bool(named) and bool(MARKED.search(named)))
+        suspect = tag == "form" or (tag not in ("html", "body") and bool(named) and bool(MARKED.search(named)))
         self.count += 1
-        self.open.append((tag, self.count, above[2] or drop, inside))
+        self.open.append((tag, self.count, above[2] or drop or (suspect and tag in INLINE), inside, suspect))
 
     def _close_like(self, tag: str) -> None:
         like = CLOSES.get(tag, set()) | {"p"}
@@ -110,18 +115,47 @@ def _path_scores(blocks: list[dict]) -> dict[str, float]:
     return dict(zip(sums, smooth[:, 0] * (1 + smooth[:, 1])))
 
 
+def _content(blocks: list[dict]) -> list[dict]:
+    """The blocks whose tag paths look like content and that aren't mostly links."""
+    scores = _path_scores(blocks)
+    least = THRESHOLD * max(scores.values())
+    return [b for b in blocks if scores[b["path"]] >= least and 2 * b["linked"] <= len(b["text"])]
+
+
+def _without_suspects(blocks: list[dict]) -> list[dict]:
+    """``blocks`` without forms and elements named like a menu, advert or the like.
+
+    Such an element may also wrap the article ("has-sidebar").  So the outermost
+    one with most of the content is cleared while the blocks outside of suspects
+    are missing or much shorter than its own, as a line of copyright is.  Lengths
+    are compared by block, since comments may be longer than the article."""
+    if not any(b["suspects"] for b in blocks):
+        return blocks
+    content = _content(blocks)
+    content = [b for b in content if b["named"]] or content
+    cleared: set[int] = set()
+    while content:
+        held: dict[int | None, list[int]] = {None: []}
+        for b in content:
+            held.setdefault(next((x for x in b["suspects"] if x not in cleared), None), []).append(len(b["text"]))
+        outside = held.pop(None)
+        most = max(held, key=lambda x: sum(held[x]), default=None)
+        if most is None or (outside and np.mean(outside) >= CLEAR * np.mean(held[most])):
+            break
+        cleared.add(most)
+    return [b for b in blocks if cleared.issuperset(b["suspects"])]
+
+
 def article_text(html: str) -> str:
     """The main text of a page: its blocks in order, joined by line feeds."""
     page = _Page()
     page.feed(html)
     page.close()
     page.end_block()
-    blocks = page.blocks
+    blocks = _without_suspects(page.blocks)
     if not blocks:
         return ""
-    scores = _path_scores(blocks)
-    least = THRESHOLD * max(scores.values())
-    content = [b for b in blocks if scores[b["path"]] >= least and 2 * b["linked"] <= len(b["text"])] or blocks
+    content = _content(blocks) or blocks
     # The article is the element around the content: a marked one, or else the
     # innermost that holds all of it.
     marked = [b for b in content if b["article"]]
@@ -139,7 +173,8 @@ def extract_articles(pages: DataFrame) -> DataFrame:
     """page_id, url and ``text``, the article of every row of ``pages``.
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles
-    and comments are left out.  Of the rest, the tag paths with much text and
+    and comments are left out; an element that is only named like one, or a
+    form, stays if the article lies in it.  Of the rest, the tag paths with much text and
     punctuation for each block tell which element is the article; all of its
     blocks are kept, short ones too.  White space in a block becomes one space,
     and so does a line break.  A null or empty page, or one without an article,

@@ -219,6 +219,19 @@ def test_article_text():
     assert html_text.article_text("") == html_text.article_text("<script>x()</script>") == ""
 
 
+@pytest.mark.parametrize("wrapper", ["div class='content has-sidebar'", "div class='with-sidebar layout'", "form action=/"])
+@pytest.mark.parametrize("element", ["article", "div"])
+def test_an_article_in_a_suspect_wrapper_stays(wrapper, element):
+    # An invented page.
+    text = "It rained on Monday, and on Tuesday it rained again. Nobody minded, as far as we know."
+    page = (
+        f"<body><{wrapper}><{element}><h1>Rain</h1><p>{text}</p><p>{text}</p></{element}><div class=sidebar><p>Buy an umbrella, now.</p></div>"
+        f"</{wrapper.split()[0]}><p>(c) us</p><div id=comments><p>{text} I did mind, though.</p></div></body>"
+    )
+    assert html_text.article_text(page).startswith(f"Rain\n{text}\n{text}")
+    assert "umbrella" not in html_text.article_text(page) and "mind, though" not in html_text.article_text(page)
+
+
 def test_hashed_digest_of_kept_words_is_stable(docs):
     kept = {r["doc_id"]: r["kept"] for r in substring_dedup.drop_repeats(docs.limit(3)).collect()}
     assert len({hashlib.sha256(v.encode()).hexdigest() for v in kept.values()}) == 3
