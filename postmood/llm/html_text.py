@@ -18,6 +18,9 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
 #: Elements that are never part of an article.
 NEVER = frozenset("head title script style noscript template nav footer aside button select textarea iframe svg object canvas dialog menu".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Elements made for text; others, such as div, are judged by their tag paths.
+TEXT = frozenset("p li dt dd td th caption figcaption blockquote pre address summary".split())
 #: Words of a class, id or role that mark such parts, unless the article lies in them.
 MARKED = re.compile(
     r"(?<![a-z])(ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|footer|header|masthead|menu|modal|"
@@ -122,6 +125,31 @@ def _content(blocks: list[dict]) -> list[dict]:
     return [b for b in blocks if scores[b["path"]] >= least and 2 * b["linked"] <= len(b["text"])]
 
 
+def _selected(blocks: list[dict]) -> list[dict]:
+    """The blocks of an article without those on tag paths that don't look like
+    content, and without lists of links.
+
+    Short headings and paragraphs, and entries of lists and tables, belong to an
+    article whatever their path scores.  A link list is an element with mostly
+    linked text, so a linked paragraph among others stays."""
+    scores = _path_scores(blocks)
+    least = THRESHOLD * max(scores.values())
+    unlinked: dict[tuple, int] = {}  # by enclosing element: other text less linked text
+    for b in blocks:
+        around = tuple(b["nodes"][-2:-1])
+        unlinked[around] = unlinked.get(around, 0) + len(b["text"]) - 2 * b["linked"]
+
+    def stays(b: dict) -> bool:
+        tag = b["path"].rsplit("/", 1)[-1]
+        if tag in HEADINGS:
+            return True
+        if 2 * b["linked"] > len(b["text"]) and unlinked[tuple(b["nodes"][-2:-1])] < 0:
+            return False
+        return tag in TEXT or scores[b["path"]] >= least
+
+    return [b for b in blocks if stays(b)] or blocks
+
+
 def _without_suspects(blocks: list[dict]) -> list[dict]:
     """``blocks`` without forms and elements named like a menu, advert or the like.
 
@@ -164,9 +192,9 @@ def article_text(html: str) -> str:
         for b in marked:
             weight[b["article"]] = weight.get(b["article"], 0) + len(b["text"])
         root = max(weight, key=weight.get)
-        return "\n".join(b["text"] for b in blocks if b["article"] == root)
+        return "\n".join(b["text"] for b in _selected([b for b in blocks if b["article"] == root]))
     shared = set.intersection(*(set(b["nodes"][:-1]) for b in content))
-    return "\n".join(b["text"] for b in blocks if shared <= set(b["nodes"]) and 2 * b["linked"] <= len(b["text"]))
+    return "\n".join(b["text"] for b in _selected([b for b in blocks if shared <= set(b["nodes"])]) if 2 * b["linked"] <= len(b["text"]))
 
 
 def extract_articles(pages: DataFrame) -> DataFrame:
@@ -175,8 +203,9 @@ def extract_articles(pages: DataFrame) -> DataFrame:
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles
     and comments are left out; an element that is only named like one, or a
     form, stays if the article lies in it.  Of the rest, the tag paths with much text and
-    punctuation for each block tell which element is the article; all of its
-    blocks are kept, short ones too.  White space in a block becomes one space,
+    punctuation for each block tell which element is the article, and which of
+    its blocks are content; its headings and paragraphs are kept, short ones
+    too, and lists of links are not.  White space in a block becomes one space,
     and so does a line break.  A null or empty page, or one without an article,
     gives an empty text."""
     ship_package(pages.sparkSession)

@@ -232,6 +232,17 @@ def test_an_article_in_a_suspect_wrapper_stays(wrapper, element):
     assert "umbrella" not in html_text.article_text(page) and "mind, though" not in html_text.article_text(page)
 
 
+def test_unmarked_parts_of_an_article_go():
+    # An invented page: link list and adverts aren't marked as such.
+    text = "It rained on Monday, and on Tuesday, it rained again; nobody minded, as far as we know. " * 3
+    page = (
+        f"<article><h1>Rain</h1><p>{text}</p><p>Yes.</p><ul><li>Short</li><li>list</li></ul><p><a href=/r>A linked line</a></p><p>{text}</p>"
+        "<ul><li><a href=/a>Other news</a></li><li><a href=/b>More news</a></li></ul>"
+        "<div><div><span>Umbrellas</span></div><section><div>Half price</div></section></div></article>"
+    )
+    assert html_text.article_text(page).split("\n") == ["Rain", text.strip(), "Yes.", "Short", "list", "A linked line", text.strip()]
+
+
 def test_hashed_digest_of_kept_words_is_stable(docs):
     kept = {r["doc_id"]: r["kept"] for r in substring_dedup.drop_repeats(docs.limit(3)).collect()}
     assert len({hashlib.sha256(v.encode()).hexdigest() for v in kept.values()}) == 3
