@@ -9,8 +9,8 @@ from postmood.llm.staging import staged
 
 #: A line is boilerplate where more than this share of a site's pages hold it,
 RATIO = 0.1
-#: and at least this many of them, as a share means little on a small site.
-MIN_PAGES = 10
+#: and at least this many different ones, so that it does repeat.
+MIN_PAGES = 3
 #: Characters at either end of a line by which an edited copy of it is known.
 END = 16
 

@@ -76,6 +76,14 @@ def test_boilerplate(spark):
     assert out[20] == ("Menu\nx", 0) and out[21] == (None, 0) and out[22] == ("Menu", 0)
 
 
+def test_boilerplate_of_small_sites(spark):
+    # Invented pages: a site of four, one of two, and one of 40 with a section of five.
+    rows = [(i, f"Menu\nown {i}", "four" if i < 4 else "two") for i in range(6)]
+    rows += [(i, f"Section\nown {i}" if i < 15 else f"own {i}", "forty") for i in range(10, 50)]
+    out = {r["doc_id"]: r["text"] for r in line_dedup.drop_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert out == {i: t if s == "two" else f"own {i}" for i, t, s in rows}
+
+
 def test_a_copied_article_is_no_boilerplate(spark):
     # Invented pages of one site: 20 of their own, 15 copies of an article and 15 copies with a word changed.
     article = [f"Sentence {k} of the story tells what happened at place {k} on that day." for k in range(8)]
