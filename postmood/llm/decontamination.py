@@ -10,14 +10,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postmood.llm.staging import ship_package
-from postmood.llm.words import run_hashes, word_hashes
+from postmood.llm.words import mixed, run_hashes, word_hashes
 
-#: Words and steps of a random walk; items are searched by pieces of this size.
+#: Words and steps of a random walk; items are searched by all of their pieces of this size.
 PIECE = 12
 #: Walks, and steps sampled from each.  Of items with up to 15% of their words
-#: edited, 97% or more shared a key with their text in measurements.
+#: edited, 99% or more shared a key with their text in measurements.
 WALKS, SAMPLED = 6, 7
 LEAST_MOVES = 4
+#: Items of fewer words have too few pieces to be found as surely after edits.
+SHORT = 17
 #: Words that may be edited, as a share of the item's.
 EDITS = 0.15
 #: Items that one function searches for; more are searched in turn.
@@ -39,6 +41,9 @@ def walk_keys(words: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     the words seen at equal steps; a few of these words make up the key."""
     padded = np.concatenate([words, np.zeros(PIECE, dtype=np.uint64)])
     for walk, steps in enumerate(_STEPS):
+        turn = walk % (64 // PIECE)
+        if not turn:  # a word's bits are used up
+            bits = mixed(padded + np.uint64(walk + 1))
         at = np.arange(len(words))
         key = np.full(len(words), walk, dtype=np.uint64)
         for step in range(steps[-1] + 1):
@@ -46,7 +51,7 @@ def walk_keys(words: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             if step in steps:
                 key = (key ^ seen) * np.uint64(0x9E3779B97F4A7C15)
                 key ^= key >> np.uint64(29)
-            at += (seen >> np.uint64(walk * PIECE + step) & np.uint64(1)).astype(np.int64)
+            at += (bits[at] >> np.uint64(turn * PIECE + step) & np.uint64(1)).astype(np.int64)
         yield key, at - np.arange(len(words))
 
 
@@ -75,35 +80,40 @@ class ItemIndex:
     def __init__(self, items: list[tuple[int, str]]):
         self.ids = [i for i, _ in items]
         self.words = [word_hashes(t.encode().lower()) for _, t in items]
-        long = [(k, o) for k, w in enumerate(self.words) for o in sorted({*range(0, len(w) - PIECE + 1, PIECE), len(w) - PIECE}) if len(w) >= PIECE]
+        # A walk stays within its piece, so those of all pieces are made at once.
+        starts = np.cumsum([0, *map(len, self.words)])
+        long = [(k, o) for k, w in enumerate(self.words) if len(w) >= SHORT for o in range(len(w) - PIECE + 1)]
         self.item, self.offset = np.array(long, dtype=np.int64).reshape(-1, 2).T
+        places = starts[self.item] + self.offset
         self.keys = []
-        for w in range(WALKS):
+        for key, moved in walk_keys(np.concatenate([np.empty(0, dtype=np.uint64), *self.words])):
             # A walk that hardly moves sees few words and would be met anywhere.
-            walks = [next(x for n, x in enumerate(walk_keys(self.words[i][o : o + PIECE])) if n == w) for i, o in long]
-            far = np.flatnonzero(np.array([moved[0] for _, moved in walks]) >= LEAST_MOVES)
-            keys = np.array([walks[k][0][0] for k in far], dtype=np.uint64)
+            far = np.flatnonzero(moved[places] >= LEAST_MOVES)
+            keys = key[places[far]]
             order = np.argsort(keys)
             filled = np.zeros(1 << 20, dtype=bool)
             filled[(keys >> np.uint64(44)).astype(np.int64)] = True
             self.keys.append((keys[order], far[order], filled))
-        # Items too short for a piece must occur word for word.
+        # Short items are cut into one part more than they may have edits, so one part is intact.
         self.short = {}
         for k, w in enumerate(self.words):
-            if 0 < len(w) < PIECE:
-                self.short.setdefault(len(w), {}).setdefault(int(run_hashes(w, len(w))[0]), []).append(k)
+            if 0 < len(w) < SHORT:
+                cuts = np.linspace(0, len(w), int(EDITS * len(w)) + 2).astype(int).tolist()
+                for a, b in zip(cuts, cuts[1:]):
+                    self.short.setdefault(b - a, {}).setdefault(int(run_hashes(w[a:b], b - a)[0]), []).append((k, a))
 
     def near(self, words: np.ndarray) -> set[tuple[int, int]]:
         """Items and places in ``words`` where they may start."""
         found = set()
         for (key, _), (keys, order, filled) in zip(walk_keys(words), self.keys):
-            for at in np.flatnonzero(filled[(key >> np.uint64(44)).astype(np.int64)]).tolist():
-                a, b = np.searchsorted(keys, key[at], "left"), np.searchsorted(keys, key[at], "right")
-                found.update((int(self.item[p]), at - int(self.offset[p])) for p in order[a:b])
+            places = np.flatnonzero(filled[(key >> np.uint64(44)).astype(np.int64)])
+            first, end = np.searchsorted(keys, key[places], "left"), np.searchsorted(keys, key[places], "right")
+            for k in np.flatnonzero(first < end).tolist():
+                found.update((int(self.item[p]), int(places[k]) - int(self.offset[p])) for p in order[first[k] : end[k]])
         for n, known in self.short.items():
             runs = run_hashes(words, n)
             for at in np.flatnonzero(np.isin(runs, np.array(list(known), dtype=np.uint64))).tolist():
-                found.update((k, at) for k in known[int(runs[at])])
+                found.update((k, at - a) for k, a in known[int(runs[at])])
         return found
 
     def leaks(self, texts: list[bytes]) -> list[list[tuple[int, int, int, int]]]:
@@ -116,7 +126,7 @@ class ItemIndex:
             doc = int(np.searchsorted(ends, max(at, 0) + len(item) // 2, side="right"))
             if doc == len(texts):
                 continue
-            first, most = int(ends[doc]) - len(split[doc]), int(EDITS * len(item)) if len(item) >= PIECE else 0
+            first, most = int(ends[doc]) - len(split[doc]), int(EDITS * len(item))
             low = max(0, at - first - most)
             part = split[doc][low : max(0, at - first) + len(item) + most]
             if np.isin(item, part).sum() < len(item) - most:
@@ -152,7 +162,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     each document, where they start, and how many words were edited.
 
     An item is found where at most 15% of its words are added, left out or
-    replaced; case and white space don't matter.  Items of fewer than 12 words
+    replaced; case and white space don't matter.  So items of fewer than 7 words
     must occur word for word; those without words are left out.  Items are
     searched in blocks of a fixed size, each against all documents, so neither
     table needs to fit in memory.  A null text has no leaks."""

@@ -202,6 +202,21 @@ def test_benchmark_passages(spark, texts):
     assert got == {1: [(9, 0)], 2: [(9, 2)], 3: [], 4: [], 5: [], 6: [(8, 0)]}
 
 
+def test_short_benchmark_items_are_found_with_all_their_edits():
+    # Invented items, each with as many words added, left out or replaced as permitted.
+    draw = random.Random(8)
+    items = [[f"w{draw.randrange(10**9)}" for _ in range(7 + k % 20)] for k in range(1000)]
+    texts = []
+    for words in items:
+        text = list(words)
+        for at in sorted(draw.sample(range(len(words)), int(0.15 * len(words))), reverse=True):
+            text[at : at + 1] = draw.choice([[], ["new"], ["new", words[at]]])
+        texts.append(" ".join(["before", *text, "after"]).encode())
+    found = decontamination.ItemIndex([(k, " ".join(words)) for k, words in enumerate(items)]).leaks(texts)
+    missed = [len(items[k]) for k, leaks in enumerate(found) if k not in [x[0] for x in leaks]]
+    assert not [n for n in missed if n < 17] and len(missed) <= 10
+
+
 def test_vectors(spark):
     draw = np.random.default_rng(4)
     base = draw.normal(size=(20, 16))
