@@ -16,13 +16,12 @@ from postmood.llm.words import mixed
 
 ORDER = 4
 DISCOUNT = 0.75
-#: About how many labelled documents a model learns from, whatever their number.
-SAMPLE = 3000
+#: About how many documents of each language a model learns from, whatever their number.
+SAMPLE = 750
 #: Words whose scores a worker remembers.
 REMEMBERED = 500_000
-#: A text is rejected if a character costs this many times what it costs in
-#: the worst hundredth of the language's own sample.
-REJECT = 3.0
+#: Digits of texts that are in no language: hexadecimal and base64, as lower-cased.
+NOISE = ("0123456789abcdef", "abcdefghijklmnopqrstuvwxyz" * 2 + "0123456789+/")
 
 _START, _END = 2, 3
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -150,30 +149,59 @@ def judged(model: LanguageModel, sums: np.ndarray) -> pd.DataFrame:
     })
 
 
+def _noise() -> list[bytes]:
+    """Dumps of random bytes, in short and in long words."""
+    draw = np.random.default_rng(11)
+    return [" ".join("".join(draw.choice(list(digits), size)) for _ in range(600 // size)).encode() for digits in NOISE for size in (2, 8, 60) for _ in range(10)]
+
+
+def _limit(own: np.ndarray, foreign: np.ndarray, noise: np.ndarray) -> float:
+    """The cost of a character from which a text isn't in a language: midway
+    from the dearest hundredth of its own texts to the cheapest noise or the
+    middle of other languages, whichever is nearer.  Related languages may cost
+    little more than its own, so the limit never cuts into that hundredth."""
+    strange = min(np.quantile(noise, 0.01), np.median(foreign) if len(foreign) else np.inf)
+    if not len(own):
+        return float(strange)
+    usual = np.quantile(own, 0.99)
+    return float(max(usual, (usual + strange) / 2))
+
+
 def learn_languages(docs: DataFrame, sample: int = SAMPLE) -> LanguageModel:
-    """Learn from the whole texts of about ``sample`` rows of ``docs`` (doc_id,
-    text, lang) that have both a text and a language, drawn by their ids.
+    """Learn from the whole texts of about ``sample`` rows of each language in
+    ``docs`` (doc_id, text, lang), or all if it has fewer, drawn by their ids.
 
     Two thirds of them teach the models; on the others it is measured what a
-    character costs, which sets the limit for rejecting a text."""
+    character costs in their own language and in the others, which sets the
+    limit for rejecting a text."""
     labelled = docs.where("lang is not null and text is not null").select("doc_id", "text", "lang")
-    share = min(1.0, sample / max(1, labelled.count()))
-    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < F.lit(int(share * 1_000_000))
-    rows = [(r["lang"], r["text"].encode()) for r in labelled.where(drawn).collect()]
-    if not rows:
+    sizes = labelled.groupBy("lang").agg(F.count("*").alias("rows"))
+    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) * F.col("rows").cast("double") < F.lit(float(sample << 40))
+    taken = labelled.join(F.broadcast(sizes), "lang").where(drawn)
+    texts: dict[str, list[bytes]] = {}
+    for r in taken.select("lang", "text").collect():
+        texts.setdefault(r["lang"], []).append(r["text"].encode())
+    if not texts:
         raise ValueError("no labelled text to learn languages from")
     counts: dict[str, Counter] = {}
-    for k, (language, text) in enumerate(rows):
-        words = counts.setdefault(language, Counter())
-        if k % 3 or not words:
-            words.update(w.decode("utf-8", "replace").lower() for w in text.lower().split())
+    for language, own in texts.items():
+        words = counts[language] = Counter()
+        for k, text in enumerate(own):
+            if k % 3 != 2:
+                words.update(w.decode("utf-8", "replace").lower() for w in text.lower().split())
     model = LanguageModel({language: words or Counter([" "]) for language, words in counts.items()})
-    sums = _Reader(model).read([text for _, text in rows[::3]])
+    reader = _Reader(model)
+
+    def costs_of(held: list[bytes]) -> np.ndarray:
+        sums = np.array(reader.read(held)).reshape(-1, len(model.languages) + 2)
+        sums = sums[sums[:, -1] > 0]
+        return sums[:, :-2] / sums[:, -2:-1]
+
+    costs = {language: costs_of(own[2::3]) for language, own in texts.items()}
+    noise = costs_of(_noise())
     for k, language in enumerate(model.languages):
-        own = sums[[x == language for x, _ in rows[::3]]]
-        own = own[own[:, -1] > 0]
-        if len(own):
-            model.limits[k] = REJECT * np.quantile(own[:, k] / own[:, -2], 0.99)
+        foreign = np.concatenate([c[:, k] for x, c in costs.items() if x != language] or [np.zeros(0)])
+        model.limits[k] = _limit(costs[language][:, k], foreign, noise[:, k])
     return model
 
 

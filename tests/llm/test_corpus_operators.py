@@ -190,6 +190,20 @@ def test_languages(spark):
     assert not told[1]["rejected"] and told[3]["rejected"] and 0.5 < told[1]["score"] <= 1
 
 
+def test_rare_languages_are_learnt_and_noise_is_rejected(spark):
+    # Invented languages, one of them rare and with an alphabet of its own, and texts in none of them.
+    draw = random.Random(6)
+    say = lambda parts: " ".join("".join(draw.choices(parts, k=draw.randint(1, 3))) for _ in range(60))
+    kinds = {"aa": ["ka", "lo", "mi", "be", "fa", "de"], "bb": ["sch", "ung", "ber", "fe", "cad"], "cc": ["жа", "ло", "ми"]}
+    rows = [(i, say(kinds[x]), x) for i, x in enumerate(["aa", "bb"] * 300 + ["cc"] * 4)]
+    model = language_id.learn_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"), sample=20)
+    strange = [" ".join(f"{draw.getrandbits(32):08x}" for _ in range(60)), say(["yks", "tää", "hwo", "pyy"])]
+    asked = [(k, t) for k, t in enumerate([*(say(kinds[x]) for x in ("aa", "bb", "cc")), *strange])]
+    told = {r["doc_id"]: r for r in language_id.identify(spark.createDataFrame(asked, "doc_id long, text string"), model).collect()}
+    assert [told[k]["language"] for k in range(3)] == ["aa", "bb", "cc"]
+    assert [told[k]["rejected"] for k in range(5)] == [False, False, False, True, True]
+
+
 def test_benchmark_passages(spark, texts):
     item = " ".join(f"term{k}" for k in range(30))
     edited = item.replace("term7 ", "other ").replace("term20 ", "")
