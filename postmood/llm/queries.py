@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postmood.llm import coded, decontamination, html_text, language_id, line_dedup, near_dups, packing, sharding, substring_dedup, vector_dups
+from postmood.llm import clusters, coded, decontamination, html_text, language_id, line_dedup, near_dups, packing, personal_data, sharding, substring_dedup, vector_dups, whitening
 from postmood.llm.staging import shared_folder
 from postmood.sources.tables import TableFolder
 
@@ -83,3 +83,23 @@ def near_duplicate_vectors(spark: SparkSession, tables: str) -> DataFrame:
     is kept."""
     found = vector_dups.link_vectors(TableFolder(tables).read(spark, "embeddings"))
     return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def clustered_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """Every embedding's cluster after three rounds with 16 centroids."""
+    return clusters.cluster_vectors(TableFolder(tables).read(spark, "embeddings"), size=64, clusters=16, rounds=3)
+
+
+def whitened_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """Every embedding's place along the 16 leading components, whitened."""
+    return whitening.whiten_vectors(TableFolder(tables).read(spark, "embeddings"), components=16)
+
+
+def personal_data_spans(spark: SparkSession, tables: str) -> DataFrame:
+    """Where every document has personal data: counts and a digest of what has a
+    plain form, and all spans as text."""
+    found = personal_data.find_personal_data(TableFolder(tables).read(spark, "documents"))
+    plain = F.filter("spans", lambda s: s.plain)
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start.cast("string"), s.end.cast("string"))), ",")
+    counts = [F.size(F.filter(plain, lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2(listed(plain), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
