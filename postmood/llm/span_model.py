@@ -47,7 +47,7 @@ class SpanModel:
         ending: list[list[tuple[int, int, float]]] = [[] for _ in range(passage.size + 1)]
         for at, length, features in passage.spans:
             label, score = self.told.get(features) or self._label(features)
-            if score + max(0.0, self.following) > 0:
+            if score + 2 * max(0.0, self.following) > 0:
                 ending[at + length].append((at, label, score))
         # Best totals up to each place: the last token in no entity, or an entity's end.
         free, taken = [0.0], [_NEVER]
