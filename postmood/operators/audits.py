@@ -105,3 +105,21 @@ def corpus_duplicates(corpus: DataFrame) -> DataFrame:
     return texts.withColumn("conflicting", (F.col("negative") > 0) & (F.col("positive") > 0)).where(
         "repeated > 0 OR conflicting"
     )
+
+
+def version_changes(scored: DataFrame) -> DataFrame:
+    """For every two model versions the posts that both told, and how many of them
+    they told differently.
+
+    A post counts for a version that always gave it one sentiment.  Versions are
+    ordered as text, a missing one first."""
+    version = F.struct(F.col("model_version").isNotNull().alias("named"), "model_version")
+    told = scored.groupBy("id", version.alias("version")).agg(F.min("sentiment").alias("low"), F.max("sentiment").alias("high"))
+    # A post has a row for each version, so its pairs are made from a short list.
+    lists = told.where("low = high").groupBy("id").agg(F.sort_array(F.collect_list(F.struct("version", F.col("low").alias("sentiment")))).alias("told"))
+    pairs = F.flatten(F.transform("told", lambda a, i: F.transform(F.slice("told", i + 2, F.size("told")), lambda b: F.struct(a.alias("a"), b.alias("b")))))
+    turned = lambda old, new: F.count_if((F.col("pair.a.sentiment") == old) & (F.col("pair.b.sentiment") == new))
+    counts = lists.where("size(told) > 1").select(F.explode(pairs).alias("pair")).groupBy(
+        F.col("pair.a.version.model_version").alias("older_version"), F.col("pair.b.version.model_version").alias("newer_version")
+    ).agg(F.count("*").alias("posts"), turned(0, 1).alias("to_positive"), turned(1, 0).alias("to_negative"))
+    return counts.withColumn("changed_share", (F.col("to_positive") + F.col("to_negative")) / F.col("posts"))

@@ -6,8 +6,8 @@ top-level arrays, wrong member names) give a NULL text and stay, so that the
 row count always equals the message count and nothing is silently lost.
 
 All of this is ``from_json`` against a narrow declared schema, which works the
-same on a batch of messages and on a stream.  The members are read as variants,
-so that a number can be told from a string of digits.
+same on a batch of messages and on a stream.  The other members are read as
+variants, so that a number can be told from a string of digits.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postmood.functions.text import matches_rule
 from postmood.schemas import ENVELOPE_AND_END
 
 POSITION = ["topic", "partition", "offset"]
@@ -22,6 +23,10 @@ POSITION = ["topic", "partition", "offset"]
 # created_at values taken as UTC: YYYY-MM-DDTHH:MM:SS, optional fraction, 'Z'.
 CREATED_AT_PATTERN = r"\A\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?Z?\z"
 
+# Numbers with a fraction or exponent, as parsed and as a payload may spell them.
+PARSED_NUMBER = r'\A(-?[0-9]+\.[0-9]+(E-?[0-9]+)?|"-?Infinity")\z'
+WRITTEN_NUMBER = r'"text"\s*:\s*(-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)\s*[,}]'
+
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -30,9 +35,20 @@ def decode_value(value: Column) -> Column:
     return F.make_valid_utf8(value.cast("string"))
 
 
+def _as_written(text: Column, body: Column) -> Column:
+    """A number's own characters: the JSON parser gives 1.50 as 1.5.
+
+    They are looked up in the payload, where the member is a number of that value."""
+    number = lambda c: F.replace(c, F.lit('"'), F.lit("")).try_cast("double")
+    spelled = F.regexp_extract_all(body, F.lit(WRITTEN_NUMBER), F.lit(1))
+    same = F.try_element_at(F.filter(spelled, lambda c: number(c) == number(text)), F.lit(-1))
+    return F.when(text.rlike(PARSED_NUMBER), F.coalesce(same, text)).otherwise(text)
+
+
 def post_data(value: Column) -> Column:
-    """The payload's ``data`` object as a struct of variants (``id``, ``text``,
-    ``lang``, ``created_at``); NULL unless the whole value is one JSON object.
+    """The payload's ``data`` object as a struct of ``text`` and the variants
+    ``id``, ``lang`` and ``created_at``; NULL unless the whole value is one JSON
+    object.
 
     A JSON parser stops at the end of the first value and would accept anything
     after it.  So the value is parsed as the first of two array elements, and
@@ -42,12 +58,13 @@ def post_data(value: Column) -> Column:
     mark = F.xxhash64(body).cast("string")
     pair = F.from_json(F.concat(F.lit("["), body, F.lit(',{"end":"'), mark, F.lit('"}]')), ENVELOPE_AND_END, STRICT_JSON)
     whole = (F.size(pair) == 2) & (F.get(pair, F.lit(1)).getField("end") == mark)
-    return F.when(whole, F.get(pair, F.lit(0)).getField("data"))
+    data = F.get(pair, F.lit(0)).getField("data")
+    return F.when(whole, data.withField("text", _as_written(data.getField("text"), body)))
 
 
 def post_text(data: Column) -> Column:
     """A string as it is; a number, boolean, object or array as its JSON text."""
-    return data.getField("text").cast("string")
+    return data.getField("text")
 
 
 def string_member(data: Column, name: str) -> Column:
@@ -89,11 +106,12 @@ def identify(messages: DataFrame) -> DataFrame:
     """Parse each message once and derive text, id, timestamp and lang.
 
     Output columns: topic, partition, offset, text (unscrubbed), id, timestamp,
-    lang, plus ``value`` so side outputs can keep the original bytes.
+    lang, plus ``broker_ts`` and ``value``, the original bytes for side outputs.
     """
     data = F.col("data")
     return messages.withColumn("data", post_data(F.col("value"))).select(
         *POSITION,
+        "broker_ts",
         "value",
         post_text(data).alias("text"),
         post_id(data, F.col("topic"), F.col("partition"), F.col("offset")).alias("id"),
@@ -110,3 +128,10 @@ def row_identity(messages: DataFrame) -> DataFrame:
 def quarantine(messages: DataFrame) -> DataFrame:
     """Messages whose payload yields no post text, with their value unchanged."""
     return messages.where(post_text(post_data(F.col("value"))).isNull()).select(*POSITION, "value")
+
+
+def matching_messages(messages: DataFrame, keyword: str = "bitcoin", language: str | None = "en") -> DataFrame:
+    """Messages whose post text and language match the keyword rule, unchanged."""
+    data = post_data(F.col("value"))
+    hit = matches_rule(post_text(data), string_member(data, "lang"), keyword, language)
+    return messages.where(hit)

@@ -8,7 +8,15 @@ pipeline, or a user's own model are interchangeable.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import sys
+import uuid
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.ml.model_cache import ModelCache
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postmood.functions.scoring import argmax, fixed_logits, fixed_sentiment
@@ -38,6 +46,54 @@ class FixedScorer(Scorer):
         return df.withColumn("sentiment", fixed_sentiment(F.col(text)))
 
 
+#: A model of encoded posts: (input_ids, attention_mask) -> two scores per post.
+TokenModel = Callable[[np.ndarray, np.ndarray], np.ndarray]
+
+
+def padded_scores(model: TokenModel, encoded: list[np.ndarray], batch_size: int) -> list[list[float] | None]:
+    """Scores of posts given as token ids, ``batch_size`` posts at a time.
+
+    Posts of similar length share a batch, which is padded on the right to its
+    longest, so that short posts don't pay for long ones.  NULL stays NULL."""
+    scores: list[list[float] | None] = [None] * len(encoded)
+    order = sorted((k for k, ids in enumerate(encoded) if ids is not None), key=lambda k: len(encoded[k]))
+    for start in range(0, len(order), batch_size):
+        rows = order[start : start + batch_size]
+        ids = np.zeros((len(rows), max(len(encoded[k]) for k in rows)), dtype=np.int64)
+        mask = np.zeros_like(ids)
+        for i, k in enumerate(rows):
+            ids[i, : len(encoded[k])] = encoded[k]
+            mask[i, : len(encoded[k])] = 1
+        for k, pair in zip(rows, np.asarray(model(ids, mask), dtype=np.float64).tolist(), strict=True):
+            scores[k] = pair
+    return scores
+
+
+class GivenModelScorer(Scorer):
+    """Scores with a model of the user's own, such as a pretrained transformer.
+
+    ``load`` returns the model and runs once for each Python worker; ``encode``
+    turns a text column into token ids (see ``functions.wordpiece.encoder``)."""
+
+    def __init__(self, load: Callable[[], TokenModel], encode: Callable[[Column], Column], batch_size: int = 64):
+        cloudpickle.register_pickle_by_value(sys.modules[__name__])
+        name = uuid.uuid4()
+
+        @F.pandas_udf("array<double>")
+        def scores(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+            model = ModelCache.get(name)
+            if model is None:
+                model = load()
+                ModelCache.add(name, model)
+            for encoded in batches:
+                yield pd.Series(padded_scores(model, encoded.tolist(), batch_size), dtype=object)
+
+        self.scores, self.encode = scores, encode
+
+    def logits(self, df: DataFrame, text: str = "text") -> DataFrame:
+        return df.withColumn("logits", self.scores(self.encode(F.col(text))))
+
+
 def batch_score(df: DataFrame, scorer: Scorer, text: str = "text") -> DataFrame:
     """Two class scores per row; empty input gives empty output."""
     return scorer.logits(df, text)

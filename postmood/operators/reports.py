@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postmood.functions.scoring import fixed_sentiment, utc_hour
-from postmood.functions.text import MAX_CHARS, normalize
+from postmood.functions.text import MAX_CHARS, lower_tokens, normalize
+from postmood.operators.audits import utc_day
 
 
 def sentiment_by_hour(scored: DataFrame, ts: str = "timestamp", sentiment: str = "sentiment") -> DataFrame:
@@ -145,3 +146,39 @@ def sentiment_by_rule(matched_clean_scored: DataFrame, rules: DataFrame) -> Data
 def score_fixed(df: DataFrame, text: str = "text") -> DataFrame:
     """Add the stand-in scorer's class as ``sentiment``."""
     return df.withColumn("sentiment", fixed_sentiment(F.col(text)))
+
+
+def word_sentiment(labelled: DataFrame) -> DataFrame:
+    """In how many positive and negative rows of ``labelled`` (label, text) each
+    word occurs, and the smoothed ratio of its shares in both."""
+    rows = labelled.where(F.col("label").isin(0.0, 1.0))
+    totals = rows.select(F.struct(F.count_if(F.col("label") == 1).alias("p"), F.count_if(F.col("label") == 0).alias("n"))).scalar()
+    counts = rows.select("label", F.explode(lower_tokens("text")).alias("word")).groupBy("word").agg(
+        F.count_if(F.col("label") == 1).alias("positive"), F.count_if(F.col("label") == 0).alias("negative")
+    )
+    share = lambda count, total: (F.col(count) + 1) / (totals[total] + 2)
+    return counts.withColumn("ratio", share("positive", "p") / share("negative", "n"))
+
+
+def trending_words(cleaned: DataFrame, k: int = 10, days: int = 7) -> DataFrame:
+    """For each day the ``k`` words whose number of authors rose most above its
+    mean over the ``days`` before, from ``cleaned`` (text, timestamp, author_id).
+
+    rise = (authors - usual) / sqrt(usual + 1); ties go to more authors, then to
+    the first word by code point.  The first ``days`` days only serve as a
+    baseline.  Each day's count is added to the baseline of the days after it, so
+    no task needs a word's whole history."""
+    rows = cleaned.where("timestamp IS NOT NULL AND author_id IS NOT NULL")
+    said = rows.select(utc_day(F.col("timestamp")).alias("day"), "author_id", F.explode(lower_tokens("text")).alias("word")).distinct()
+    counts = said.groupBy("day", "word").agg(F.count("*").alias("authors"))
+    ahead = counts.withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(days))))
+    total = lambda condition: F.coalesce(F.sum(F.when(condition, F.col("authors"))), F.lit(0))
+    by_day = ahead.groupBy(F.date_add("day", F.col("ahead")).alias("day"), "word").agg(
+        total(F.col("ahead") == 0).alias("authors"), (total(F.col("ahead") > 0) / days).alias("usual")
+    )
+    first = said.select(F.min("day")).scalar()
+    risen = by_day.where((F.col("authors") > 0) & (F.col("day") >= F.date_add(first, days))).withColumn(
+        "rise", (F.col("authors") - F.col("usual")) / F.sqrt(F.col("usual") + 1)
+    )
+    best = Window.partitionBy("day").orderBy(F.desc("rise"), F.desc("authors"), "word")
+    return risen.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("day", "rank", "word", "authors", "usual", "rise")

@@ -32,6 +32,8 @@ from postmood.operators.model import Scorer
 from postmood.sources.tables import list_dirs
 
 MODEL_PREFIX = "sentiment_model_"
+# A saved version: the prefix, its day and, from a day's second model on, a number.
+MODEL_NAME = re.compile(rf"^{MODEL_PREFIX}(\d{{4}}-\d{{2}}-\d{{2}})(?:\.(\d+))?$")
 # Validation when md5(seed:text) starts below 0x33333333, about 20% of texts.
 VALIDATION_BOUND = "33333333"
 
@@ -96,8 +98,8 @@ class TrainedModel:
     best_round: int = 0
 
 
-def early_stopping(fit_round, max_rounds: int, patience: int):
-    """Run ``fit_round(r) -> (model, val_loss)`` for r = 1, 2, ... and stop
+def early_stopping(fit_round, max_rounds: int, patience: int, first: int = 1):
+    """Run ``fit_round(r) -> (model, val_loss)`` for r = ``first``, ... and stop
     after the first round that ends ``patience`` rounds in a row without a
     loss strictly below the best earlier one, or after ``max_rounds``.
 
@@ -105,7 +107,7 @@ def early_stopping(fit_round, max_rounds: int, patience: int):
     the best round number and its model."""
     best_loss, best_model, best_round, since_best = None, None, 0, 0
     rounds: list[RoundResult] = []
-    for r in range(1, max_rounds + 1):
+    for r in range(first, max_rounds + 1):
         model, loss = fit_round(r)
         rounds.append(RoundResult(r, loss))
         if best_loss is None or loss < best_loss:
@@ -182,15 +184,23 @@ def save_model(model: PipelineModel, models_dir: str, day: dt.date | None = None
     return path
 
 
+def save_new_model(spark, model: PipelineModel, models_dir: str, day: dt.date | None = None) -> str:
+    """Save under the day's first free name, so that no earlier version is lost."""
+    taken, name = set(list_dirs(spark, models_dir)), model_version(day)
+    free = next(n for n in (name, *(f"{name}.{k}" for k in range(2, len(taken) + 3))) if n not in taken)
+    path = f"{models_dir.rstrip('/')}/{free}"
+    model.write().save(path)
+    return path
+
+
 def latest_model_path(spark, models_dir: str, version: str | None = None) -> str:
     """The named version, or the most recent dated one under ``models_dir``."""
     if version is not None:
         return f"{models_dir.rstrip('/')}/{version}"
-    pattern = re.compile(rf"^{MODEL_PREFIX}\d{{4}}-\d{{2}}-\d{{2}}$")
-    versions = [d for d in list_dirs(spark, models_dir) if pattern.match(d)]
+    versions = [(m[1], int(m[2] or 1), m[0]) for d in list_dirs(spark, models_dir) if (m := MODEL_NAME.match(d))]
     if not versions:
         raise FileNotFoundError(f"no saved model under {models_dir}")
-    return f"{models_dir.rstrip('/')}/{max(versions)}"
+    return f"{models_dir.rstrip('/')}/{max(versions)[2]}"
 
 
 def load_model(spark, models_dir: str, version: str | None = None) -> PipelineModel:

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postmood.functions import text as tx
 from postmood.operators import envelope
 from postmood.schemas import TOPIC_MESSAGE
 from postmood.sources.tables import TableFolder
@@ -42,17 +41,10 @@ def decoded_values(spark, tables):
     return m.select(*envelope.POSITION, envelope.decode_value(F.col("value")).alias("value"))
 
 
-def matching_messages(messages_df: DataFrame, keyword: str = "bitcoin", language: str | None = "en") -> DataFrame:
-    """Messages whose post text and language match the keyword rule, unchanged."""
-    data = envelope.post_data(F.col("value"))
-    hit = tx.matches_rule(envelope.post_text(data), envelope.string_member(data, "lang"), keyword, language)
-    return messages_df.where(hit)
-
-
 def collect_feed(spark: SparkSession, feed: DataFrame, topic: Topic, keyword: str = "bitcoin",
                  language: str | None = "en") -> DataFrame:
     """Publish the feed payloads that match the rule to ``topic``, unchanged
     and without a key; returns the published messages."""
-    hits = matching_messages(feed, keyword, language)
+    hits = envelope.matching_messages(feed, keyword, language)
     topic.publish(hits)
     return hits.select(*envelope.POSITION, F.lit(None).cast("binary").alias("key"), "value")

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postmood.functions import text as tx
+from postmood.functions.scoring import argmax
 from postmood.operators import training as tr
 from postmood.operators.incremental import new_rows
 from postmood.operators.metrics import classification_metrics
@@ -83,6 +84,21 @@ def incremental_score(spark: SparkSession, processed: Table, predicted: Table,
     return _stage_and_append(spark, score_new_posts(src, known, scorer), predicted, "score")
 
 
+def score_given_model(spark: SparkSession, processed: Table, predicted: Table, scorer: Scorer) -> DataFrame:
+    """Score processed posts not yet in ``predicted``, append them there and
+    return them with both class scores.
+
+    Meant for a model of the user's own (``GivenModelScorer``), whose scores one
+    wants to see."""
+    known = predicted.read_or_empty(spark, PREDICTED_POSTS)
+    todo = new_rows(processed.read_or_empty(spark, PROCESSED_POSTS), known, stage=_stage_ids)
+    staged = materialize(scorer.logits(todo).select("text", "id", "timestamp", "logits"), scratch_path(spark, "score"))
+    scores = [F.get("logits", F.lit(k)).alias(f"score_{k}") for k in (0, 1)]
+    scored = staged.select("text", "id", "timestamp", *scores, argmax(F.col("logits")).alias("sentiment"))
+    predicted.append(scored.select(*PREDICTED_POSTS.fieldNames()))
+    return scored
+
+
 def prepare_training_rows(corpus: DataFrame, max_chars: int = tx.MAX_CHARS) -> DataFrame:
     """label / 4 as a double and normalised text; NULL or long texts dropped."""
     rescaled = corpus.select((F.col("label") / F.lit(4)).cast("double").alias("label"), "text")

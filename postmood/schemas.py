@@ -23,7 +23,7 @@ TOPIC_MESSAGE = T.StructType(
 
 # The JSON envelope of a feed payload.  Only the members the jobs use are
 # declared, which keeps the JSON parser from materialising anything else.
-_ENVELOPE_MEMBERS = "id VARIANT, text VARIANT, lang VARIANT, created_at VARIANT"
+_ENVELOPE_MEMBERS = "id VARIANT, text STRING, lang VARIANT, created_at VARIANT"
 # A payload and the end mark that follows it while it is parsed.
 ENVELOPE_AND_END = f"ARRAY<STRUCT<data: STRUCT<{_ENVELOPE_MEMBERS}>, end: STRING>>"
 

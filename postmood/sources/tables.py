@@ -54,6 +54,18 @@ def newest_file(spark: SparkSession, pattern: str) -> str | None:
     return max(found, key=lambda x: (x[0], number(x[1])))[1] if found else None
 
 
+def batch_statements(table: str, incoming: str, columns: list[str]) -> list[str]:
+    """The SQL that adds a batch to ``table``, for one transaction.
+
+    The first statement takes the stream's id and the batch's number.  They are
+    the key of ``<table>_batches``, so it fails for a batch that is already in."""
+    listed = ", ".join(f'"{c}"' for c in columns)
+    return [
+        f"INSERT INTO {table}_batches (stream, batch) VALUES (?, ?)",
+        f"INSERT INTO {table} ({listed}) SELECT {listed} FROM {incoming}",
+    ]
+
+
 def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:
     return spark.createDataFrame([], schema)
 
@@ -137,7 +149,7 @@ class JdbcTable(Table):
         if not _IDENTIFIER.match(self.table):
             raise ValueError(f"not a plain table name: {self.table!r}")
 
-    def exists(self, spark: SparkSession) -> bool:
+    def _connect(self, spark: SparkSession):
         jvm = spark.sparkContext._jvm
         props = jvm.java.util.Properties()
         for k, v in self.properties.items():
@@ -145,18 +157,55 @@ class JdbcTable(Table):
         driver = self.properties.get("driver")
         if driver:
             jvm.java.lang.Class.forName(driver)
-        conn = jvm.java.sql.DriverManager.getConnection(self.url, props)
+        return jvm.java.sql.DriverManager.getConnection(self.url, props)
+
+    def exists(self, spark: SparkSession) -> bool:
+        conn = self._connect(spark)
+        try:
+            return self._has_table(conn, self.table)
+        finally:
+            conn.close()
+
+    def _has_table(self, conn, table: str) -> bool:
+        schema, _, name = table.rpartition(".")
+        meta = conn.getMetaData()
+        for candidate in (name, name.upper(), name.lower()):
+            rs = meta.getTables(None, schema or None, candidate, None)
+            try:
+                if rs.next():
+                    return True
+            finally:
+                rs.close()
+        return False
+
+    def write_batch(self, df: DataFrame, batch_id: int, query_id: str = "batch") -> None:
+        """Append a stream's micro-batch exactly once.
+
+        The tasks write to a table of the stream's own first, in parallel.  One
+        transaction then records the batch in ``<table>_batches`` and copies its
+        rows, so a batch that is run again finds itself recorded and adds
+        nothing.  ``<table>`` must exist; its other columns are left empty."""
+        spark, incoming = df.sparkSession, f"{self.table}_{re.sub('[^A-Za-z0-9]', '_', query_id)}"
+        conn = self._connect(spark)
         try:
-            schema, _, name = self.table.rpartition(".")
-            meta = conn.getMetaData()
-            for candidate in (name, name.upper(), name.lower()):
-                rs = meta.getTables(None, schema or None, candidate, None)
-                try:
-                    if rs.next():
-                        return True
-                finally:
-                    rs.close()
-            return False
+            if not self._has_table(conn, f"{self.table}_batches"):
+                conn.createStatement().execute(
+                    f"CREATE TABLE {self.table}_batches (stream VARCHAR(64) NOT NULL, batch BIGINT NOT NULL, PRIMARY KEY (stream, batch))"
+                )
+            seen = conn.prepareStatement(f"SELECT 1 FROM {self.table}_batches WHERE stream = ? AND batch = ?")
+            seen.setString(1, query_id)
+            seen.setLong(2, batch_id)
+            if seen.executeQuery().next():
+                return
+            df.write.jdbc(self.url, incoming, mode="overwrite", properties=self.properties)
+            record, copy = batch_statements(self.table, incoming, df.columns)
+            conn.setAutoCommit(False)
+            recorded = conn.prepareStatement(record)
+            recorded.setString(1, query_id)
+            recorded.setLong(2, batch_id)
+            recorded.executeUpdate()
+            conn.createStatement().executeUpdate(copy)
+            conn.commit()
         finally:
             conn.close()
 

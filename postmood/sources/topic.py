@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postmood.schemas import TOPIC_MESSAGE
+from postmood.sources.tables import path_exists
 
 
 class Topic:
@@ -26,6 +27,10 @@ class Topic:
         """Send each message's ``value`` unchanged and without a key."""
         raise NotImplementedError
 
+    def publish_batch(self, messages: DataFrame, batch_id: int, query_id: str) -> None:
+        """Send a stream's micro-batch; one that is run again may be sent again."""
+        self.publish(messages)
+
 
 def _kafka_columns(df: DataFrame) -> DataFrame:
     return df.select(
@@ -78,26 +83,35 @@ class KafkaTopic(Topic):
 
 @dataclass(frozen=True)
 class FileTopic(Topic):
-    """A folder of topic files, each a Parquet file of messages."""
+    """A folder of topic files, each a Parquet file of messages, also in subfolders."""
 
     path: str
     name: str = "posts"
     max_files_per_trigger: int | None = None
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
-        r = spark.readStream.schema(TOPIC_MESSAGE)
+        r = spark.readStream.schema(TOPIC_MESSAGE).option("recursiveFileLookup", True)
         if self.max_files_per_trigger:
             r = r.option("maxFilesPerTrigger", self.max_files_per_trigger)
         return r.parquet(self.path)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(TOPIC_MESSAGE).parquet(self.path)
+        return spark.read.schema(TOPIC_MESSAGE).option("recursiveFileLookup", True).parquet(self.path)
 
     def publish(self, messages: DataFrame) -> None:
         """Append messages under this topic's name with a NULL key.
 
         The source position is kept as the message's position in the folder."""
-        out = messages.select(
+        self._messages(messages).write.mode("append").parquet(self.path)
+
+    def publish_batch(self, messages: DataFrame, batch_id: int, query_id: str) -> None:
+        """Append a micro-batch in a folder of its own, unless it is there already."""
+        folder = f"{self.path.rstrip('/')}/{query_id}/{batch_id}"
+        if not path_exists(messages.sparkSession, f"{folder}/_SUCCESS"):
+            self._messages(messages).write.mode("overwrite").parquet(folder)
+
+    def _messages(self, messages: DataFrame) -> DataFrame:
+        return messages.select(
             F.lit(self.name).alias("topic"),
             "partition",
             "offset",
@@ -105,4 +119,3 @@ class FileTopic(Topic):
             F.lit(None).cast("binary").alias("key"),
             "value",
         )
-        out.write.mode("append").parquet(self.path)

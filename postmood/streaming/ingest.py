@@ -31,12 +31,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from postmood.functions import text as tx
 from postmood.functions.scoring import fixed_sentiment, utc_hour
-from postmood.operators.envelope import POSITION, identify
+from postmood.operators.envelope import POSITION, identify, matching_messages
 from postmood.operators.model import Scorer
 from postmood.operators.rules import rule_match
 from postmood.schemas import INGESTED_POSTS
-from postmood.sources.tables import ParquetTable, newest_file
+from postmood.sources.tables import JdbcTable, ParquetTable, newest_file
 from postmood.sources.topic import Topic
+from postmood.sources.versions import VersionedTable
 
 INGEST_COLUMNS = INGESTED_POSTS.fieldNames()
 
@@ -102,8 +103,9 @@ def clean_score_rows(messages: DataFrame, scorer: Scorer | None = None,
     return scorer.classify(cleaned)
 
 
-def _start(df: DataFrame, name: str, checkpoint: str, handler, trigger: str | None,
-           processing_time: str | None) -> StreamingQuery:
+def start_batches(df: DataFrame, name: str, checkpoint: str, handler, trigger: str | None,
+                  processing_time: str | None) -> StreamingQuery:
+    """Start a stream that hands each micro-batch of ``df`` to ``handler``."""
     w = df.writeStream.queryName(name).option("checkpointLocation", checkpoint).foreachBatch(handler)
     if trigger == "availableNow":
         w = w.trigger(availableNow=True)
@@ -112,11 +114,12 @@ def _start(df: DataFrame, name: str, checkpoint: str, handler, trigger: str | No
     return w.start()
 
 
-def start_ingest(spark: SparkSession, topic: Topic, raw: BatchTable, checkpoint: str,
+def start_ingest(spark: SparkSession, topic: Topic, raw: BatchTable | VersionedTable | JdbcTable, checkpoint: str,
                  quarantine: BatchTable | None = None, keyword: str | None = None,
                  language: str | None = None, trigger: str | None = None,
                  processing_time: str | None = None, name: str = "ingest_posts") -> StreamingQuery:
-    """Start the ingest stream into ``raw``; with ``quarantine``, messages
+    """Start the ingest stream into ``raw``, a folder of batches, a table under
+    version control or a database table.  With ``quarantine``, messages
     that yield no text are also written there, from the same stream.  With a
     ``keyword``, only messages matching the keyword rule are ingested.
 
@@ -137,7 +140,23 @@ def start_ingest(spark: SparkSession, topic: Topic, raw: BatchTable, checkpoint:
         finally:
             batch.unpersist()
 
-    return _start(rows, name, checkpoint, handle, trigger, processing_time)
+    return start_batches(rows, name, checkpoint, handle, trigger, processing_time)
+
+
+def start_collect(spark: SparkSession, feed: Topic, posts: Topic, checkpoint: str, keyword: str = "bitcoin",
+                  language: str | None = "en", trigger: str | None = None, processing_time: str | None = None,
+                  name: str = "collect_feed") -> StreamingQuery:
+    """Publish each payload of ``feed`` that matches the keyword rule to ``posts``
+    as it arrives, byte for byte and without a key.
+
+    A restart goes on after the last recorded batch.  A batch that was published
+    but not recorded is published again to a broker, and not to a folder."""
+    hits = matching_messages(feed.read_stream(spark), keyword, language)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        posts.publish_batch(batch, batch_id, query_id(spark, checkpoint))
+
+    return start_batches(hits, name, checkpoint, handle, trigger, processing_time)
 
 
 def start_clean_score(spark: SparkSession, topic: Topic, predictions: BatchTable, checkpoint: str,
@@ -149,7 +168,7 @@ def start_clean_score(spark: SparkSession, topic: Topic, predictions: BatchTable
     def handle(batch: DataFrame, batch_id: int) -> None:
         predictions.write_batch(batch, batch_id, query_id(spark, checkpoint))
 
-    return _start(rows, name, checkpoint, handle, trigger, processing_time)
+    return start_batches(rows, name, checkpoint, handle, trigger, processing_time)
 
 
 def rule_match_rows(messages: DataFrame, rules: DataFrame) -> DataFrame:
@@ -166,7 +185,7 @@ def start_rule_match(spark: SparkSession, topic: Topic, rules: DataFrame, matche
     def handle(batch: DataFrame, batch_id: int) -> None:
         matches.write_batch(batch, batch_id, query_id(spark, checkpoint))
 
-    return _start(rows, name, checkpoint, handle, trigger, processing_time)
+    return start_batches(rows, name, checkpoint, handle, trigger, processing_time)
 
 
 def hourly_counts(scored: DataFrame) -> DataFrame:

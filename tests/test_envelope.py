@@ -130,6 +130,14 @@ def test_golden_payloads(spark):
         (b'{"data":{"text":NaN}}', None),
         (b'{"data":{"text":"x"},"a":1,"a":2}', "x"),
         (b' {"data":{"text":[1,"b"]}}\r\n', '[1,"b"]'),
+        (b'{"data":{"text":1.50}}', "1.50"),
+        (b'{"data":{"text" : 1e3 }}', "1e3"),
+        (b'{"data":{"text":-0.10,"x":{"text":2.50}}}', "-0.10"),
+        (b'{"data":{"text":"1.5"}}', "1.5"),
+        (b'{"data":{"text":1E400}}', "1E400"),
+        (b'{"data":{"text":' + b"123" * 17 + b"}}", "123" * 17),
+        (b'{"data":{"text":{"b":1,"a":2}}}', '{"b":1,"a":2}'),
+        (b'{"data":{"text":{"a":1,"a":2}}}', '{"a":1,"a":2}'),
     ]
     df = _messages(spark, [p for p, _ in payloads])
     got = {r.offset: r.text for r in envelope.parse_envelope(df).collect()}

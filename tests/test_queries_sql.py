@@ -15,6 +15,10 @@ CHECKED = [
     (audits.model_drift, audits.MODEL_DRIFT_SQL),
     (audits.mood_shifts, audits.MOOD_SHIFTS_SQL),
     (audits.corpus_duplicates, audits.CORPUS_DUPLICATES_SQL),
+    (audits.author_gaps, audits.AUTHOR_GAPS_SQL),
+    (audits.version_changes, audits.VERSION_CHANGES_SQL),
+    (audits.word_sentiment, audits.WORD_SENTIMENT_SQL),
+    (audits.trending_words, audits.TRENDING_WORDS_SQL),
     (cleaning.scrubbed_texts, cleaning.SCRUBBED_TEXTS_SQL),
     (cleaning.trimmed_texts, cleaning.TRIMMED_TEXTS_SQL),
     (cleaning.texts_without_newlines, cleaning.TEXTS_WITHOUT_NEWLINES_SQL),
