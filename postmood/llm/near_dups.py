@@ -27,6 +27,9 @@ BAND = 6
 #: Times that hubs are drawn before the buckets left are compared in full.
 HUB_ROUNDS = 2
 
+#: Bits of the sketch that rules out pairs, and documents on each side of a tile.
+BITS, TILE = 4096, 2048
+
 _MULTIPLIERS = np.random.default_rng(20).integers(1, 1 << 63, HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _PLACES = np.random.default_rng(21).integers(1, 1 << 63, 2 * HASHES, dtype=np.uint64)
 
@@ -69,6 +72,54 @@ def _shingled(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         yield pd.Series([shingles(t).view(np.int64) for t in texts], dtype=object)
 
 
+def _sketched(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    """A bit for each place of a small table that a shingle of the set falls on."""
+    for sets in batches:
+        out = []
+        for shingles in sets:
+            places = np.zeros(BITS, dtype=bool)
+            places[shingles.view(np.uint64) >> np.uint64(40) & np.uint64(BITS - 1)] = True
+            out.append(np.packbits(places).tobytes())
+        yield pd.Series(out, dtype=object)
+
+
+def possible_links(rows: pd.DataFrame) -> pd.DataFrame:
+    """Pairs (a, b) from both sides of a tile that may be similar enough.
+
+    Two sets share at most as many shingles as their sketches share bits, plus
+    those that fell on a bit already set, so no similar pair is left out."""
+    a, b = rows[rows["side"] == 0], rows[rows["side"] == 1]
+    bits = lambda side: np.frombuffer(b"".join(side["bits"]), dtype=np.uint64).reshape(len(side), -1)
+    x, y = bits(a), bits(b)
+    hidden = lambda side, sketch: side["n"].to_numpy() - np.bitwise_count(sketch).sum(axis=1, dtype=np.int64)
+    more, n, part, most = hidden(b, y), b["n"].to_numpy(), b["part"].to_numpy(), b["common"].to_numpy()
+    found = []
+    for doc, sketch, also, size, own, common in zip(a["doc"], x, hidden(a, x), a["n"], a["part"], a["common"]):
+        shared = np.bitwise_count(sketch & y).sum(axis=1, dtype=np.int64) + np.minimum(also, more)
+        shared = np.minimum(shared, np.minimum(common, most))
+        near = ((100 + SIMILARITY) * shared >= SIMILARITY * (size + n)) & (part != own)
+        found += [(doc, other) for other in b["doc"].to_numpy()[near]]
+    return pd.DataFrame(found, columns=["a", "b"], dtype=np.int64)
+
+
+def _across(mixed: DataFrame) -> DataFrame:
+    """Possible links of each document outside its bucket's ``main`` component
+    to those of other components there.
+
+    Both sides of a large bucket are dealt into parts, and each pair of parts is
+    a group of its own."""
+    outside = F.col("part") != F.col("main")
+    parts = lambda n: F.ceil(n / TILE).cast("int")
+    sizes = mixed.groupBy("key").agg(parts(F.count_if(outside)).alias("left"), parts(F.count("*")).alias("right"))
+    dealt = mixed.join(sizes, "key")
+    own = lambda n: F.pmod(F.xxhash64("doc"), F.col(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    columns = ["key", "doc", "part", "n", "common", "bits"]
+    a = dealt.where(outside).select(*columns, F.lit(0).alias("side"), own("left").alias("i"), every("right").alias("j"))
+    b = dealt.select(*columns, F.lit(1).alias("side"), every("left").alias("i"), own("right").alias("j"))
+    return a.unionByName(b).groupBy("key", "i", "j").applyInPandas(possible_links, "a long, b long")
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The ``pairs`` (a, b) whose shingle sets are similar enough."""
     left = sets.select(F.col("doc").alias("a"), F.col("shingles").alias("x"))
@@ -91,12 +142,13 @@ def _parts(members: DataFrame, found: DataFrame) -> DataFrame:
     return staged(members.join(found, F.col("doc") == F.col("node"), "left").select("key", "doc", part), "parts")
 
 
-def _common_shingles(sets: DataFrame) -> DataFrame:
-    """Per document its number of shingles, ``n``, and how many of them, at
-    most, another of these documents can share: those that aren't its own."""
+def _common_shingles(sets: DataFrame, sketch) -> DataFrame:
+    """Per document its number of shingles, ``n``, how many of them, at most,
+    another of these documents can share: those that aren't its own, and the
+    ``bits`` of its sketch."""
     own = sets.select("doc", F.explode("shingles").alias("s")).groupBy("s").agg(F.min("doc").alias("owner"), F.count("*").alias("n")).where("n = 1")
     own = own.groupBy("owner").agg(F.count("*").alias("own"))
-    return sets.join(own, F.col("doc") == F.col("owner"), "left").select("doc", F.size("shingles").alias("n"), (F.size("shingles") - F.coalesce("own", F.lit(0))).alias("common"))
+    return sets.join(own, F.col("doc") == F.col("owner"), "left").select("doc", F.size("shingles").alias("n"), (F.size("shingles") - F.coalesce("own", F.lit(0))).alias("common"), sketch("shingles").alias("bits"))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -111,8 +163,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
        joins it without comparing all of its pairs.
     3. Buckets that still hold several components are compared again: each
        document outside the bucket's main component with every document of
-       another component, unless they have too many shingles that occur in no
-       other document here.  So no link between components is missed.
+       another component.  Sketches of a fixed size rule out nearly all of these
+       pairs, and never one that is similar enough.  So no link between
+       components is missed.
 
     Pairs are confirmed on their full shingle sets.  A document without words
     has no shingles and no links.  Rows with one doc_id count as one document;
@@ -146,13 +199,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     main = parts.groupBy("key").agg(F.mode("part").alias("main"), F.min("part").alias("low"), F.max("part").alias("high")).where("low != high").select("key", "main")
     mixed_buckets = parts.join(main, "key")
-    common = _common_shingles(sets.join(mixed_buckets.select("doc").distinct(), "doc", "left_semi"))
+    common = _common_shingles(sets.join(mixed_buckets.select("doc").distinct(), "doc", "left_semi"), F.pandas_udf(_sketched, "binary"))
     mixed_buckets = staged(mixed_buckets.join(common, "doc"), "mixed")
-    a, b = mixed_buckets.where("part != main").alias("a"), mixed_buckets.alias("b")
-    most = F.least("a.common", "b.common")
-    possible = (100 + SIMILARITY) * most >= SIMILARITY * (F.col("a.n") + F.col("b.n"))
-    rest = a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.part") != F.col("b.part")) & possible).select(F.col("a.doc").alias("a"), F.col("b.doc").alias("b"))
-    found = components(links.union(_confirmed(_unordered(rest), sets)))
+    rest = staged(_unordered(_across(mixed_buckets)), "possible")
+    found = components(links.union(_confirmed(rest, sets)))
 
     copies = classes.where("copies > 1").select(F.col("content").alias("same"), "first")
     return (
