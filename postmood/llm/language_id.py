@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from collections import Counter
 from collections.abc import Iterator
 
@@ -11,15 +10,15 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postmood.llm.staging import ship_package
+from postmood.llm.staging import free_worker, ship_package
 from postmood.llm.words import mixed
 
 ORDER = 4
 DISCOUNT = 0.75
 #: About how many documents of each language a model learns from, whatever their number.
 SAMPLE = 750
-#: Words whose scores a worker remembers.
-REMEMBERED = 500_000
+#: Words whose scores a task remembers.
+REMEMBERED = 250_000
 #: Digits of texts that are in no language: hexadecimal and base64, as lower-cased.
 NOISE = ("0123456789abcdef", "abcdefghijklmnopqrstuvwxyz" * 2 + "0123456789+/")
 
@@ -58,11 +57,10 @@ class LanguageModel:
     for the next shorter order."""
 
     def __init__(self, counts: dict[str, Counter]):
-        self.name = uuid.uuid4().hex
         self.languages = sorted(counts)
         self.tables: list[tuple] = []
         learned = [self._learn(counts[language]) for language in self.languages]
-        for n in range(ORDER):
+        for n in range(ORDER if learned else 0):
             grams = np.unique(np.concatenate([m[n][0] for m in learned]))
             contexts = np.unique(np.concatenate([m[n][2] for m in learned]))
             shares = np.zeros((len(grams) + 1, len(learned)))
@@ -131,11 +129,10 @@ class _Reader:
         return np.array([self.costs[[rows[w] for w in words]].sum(axis=0) if words else np.zeros(self.costs.shape[1]) for words in split])
 
 
-_readers: dict[str, _Reader] = {}
-
-
 def judged(model: LanguageModel, sums: np.ndarray) -> pd.DataFrame:
     """language, score and rejected for rows of summed costs."""
+    if not model.languages:
+        return pd.DataFrame({"language": ["und"] * len(sums), "score": 0.0, "rejected": True})
     per = sums[:, :-2] / np.maximum(sums[:, -2:-1], 1)
     best = per.argmin(axis=1)
     least = per[np.arange(len(per)), best]
@@ -173,7 +170,8 @@ def learn_languages(docs: DataFrame, sample: int = SAMPLE) -> LanguageModel:
 
     Two thirds of them teach the models; on the others it is measured what a
     character costs in their own language and in the others, which sets the
-    limit for rejecting a text."""
+    limit for rejecting a text.  A table without labelled texts gives a model
+    without languages, for which every text is ``und``."""
     labelled = docs.where("lang is not null and text is not null").select("doc_id", "text", "lang")
     sizes = labelled.groupBy("lang").agg(F.count("*").alias("rows"))
     drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) * F.col("rows").cast("double") < F.lit(float(sample << 40))
@@ -182,7 +180,7 @@ def learn_languages(docs: DataFrame, sample: int = SAMPLE) -> LanguageModel:
     for r in taken.select("lang", "text").collect():
         texts.setdefault(r["lang"], []).append(r["text"].encode())
     if not texts:
-        raise ValueError("no labelled text to learn languages from")
+        return LanguageModel({})
     counts: dict[str, Counter] = {}
     for language, own in texts.items():
         words = counts[language] = Counter()
@@ -215,11 +213,11 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     model finds likely, whose best language is still given."""
     ship_package(docs.sparkSession)
     shipped = docs.sparkSession.sparkContext.broadcast(model)
-    name = model.name
 
     @F.pandas_udf("language string, score double, rejected boolean")
     def told(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        reader = reader_of(name, shipped)
+        reader = _Reader(shipped.value)  # freed with its task
+        free_worker()
         for texts in batches:
             parts = [judged(reader.model, reader.read(texts[k : k + 200].tolist())) for k in range(0, len(texts), 200)]
             yield pd.concat(parts, ignore_index=True) if parts else pd.DataFrame({"language": [], "score": [], "rejected": []})
@@ -227,11 +225,3 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     own = [F.col(f"`{c}`") for c in docs.columns if c.lower() not in ("language", "score", "rejected")]
     found = docs.select(*own, told(F.coalesce("text", F.lit("")).cast("binary")).alias("__told"))
     return found.select(*own, "__told.*")
-
-
-def reader_of(name: str, shipped) -> _Reader:
-    """This worker's reader for a model, kept from task to task."""
-    if name not in _readers:
-        _readers.clear()
-        _readers[name] = _Reader(shipped.value)
-    return _readers[name]

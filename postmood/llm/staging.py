@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 import zipfile
+from collections.abc import Callable
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -37,6 +38,23 @@ def ship_package(spark: SparkSession) -> None:
     _shipped.add(context.applicationId)
 
 
+_kept: dict[str, object] = {}
+
+
+def kept_in_worker(name: str, make: Callable[[], object]) -> object:
+    """What ``make`` returns, kept in this Python worker for its next tasks.
+
+    A worker keeps one such thing, so those of different operators don't add up."""
+    if name not in _kept:
+        free_worker()
+        _kept[name] = make()
+    return _kept[name]
+
+
+def free_worker() -> None:
+    _kept.clear()
+
+
 def staged(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` once to a new shared table and read it back.
 

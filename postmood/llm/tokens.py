@@ -11,13 +11,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postmood.llm.staging import ship_package
+from postmood.llm.staging import kept_in_worker, ship_package
 
 #: Most words that a worker remembers the ids of, and twice its word pieces.
-REMEMBERED = 1_000_000
-
-_encoders: dict[str, "WordEncoder"] = {}
-
+REMEMBERED = 400_000
 
 class WordEncoder:
     """Encodes text word by word and remembers words it has met.
@@ -80,9 +77,7 @@ def _packed(ids: list[int]) -> bytes:
 
 def encoder(name: str, spec) -> WordEncoder:
     """This worker's encoder for a tokenizer, kept from task to task."""
-    if name not in _encoders:
-        _encoders[name] = WordEncoder(spec.value)
-    return _encoders[name]
+    return kept_in_worker(name, lambda: WordEncoder(spec.value))
 
 
 def token_ids(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
