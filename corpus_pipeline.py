@@ -14,19 +14,27 @@ the last return the columns of the documents table:
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from postmood.llm import decontamination, language_id, line_dedup, near_dups, packing, queries
 from postmood.llm.staging import staged
 from postmood.sources.tables import TableFolder
 
 
+def carried(docs: DataFrame, *columns: str) -> DataFrame:
+    """What an operator needs of ``docs``, and whole rows in one column, so that
+    none of its results can take the name of an input column."""
+    return docs.select(*columns, F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("__row"))
+
+
 def in_known_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    told = language_id.identify(docs, language_id.learn_languages(docs))
-    return told.where("not rejected").select(*docs.columns)
+    told = language_id.identify(carried(docs, "doc_id", "text"), language_id.learn_languages(docs))
+    return told.where("not rejected").select("__row.*")
 
 
 def without_boilerplate(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    return line_dedup.drop_boilerplate(docs).select(*docs.columns)
+    left = line_dedup.drop_boilerplate(carried(docs, "doc_id", "text", "source"))
+    return left.select(F.col("__row").withField("text", F.col("text")).alias("__row")).select("__row.*")
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -35,8 +43,8 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    found = decontamination.find_leaks(docs, TableFolder(tables).read(spark, "benchmark"))
-    return found.where("size(leaks) = 0").select(*docs.columns)
+    found = decontamination.find_leaks(carried(docs, "doc_id", "text"), TableFolder(tables).read(spark, "benchmark"))
+    return found.where("size(leaks) = 0").select("__row.*")
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
