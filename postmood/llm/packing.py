@@ -14,44 +14,58 @@ from pyspark.sql import functions as F
 from postmood.llm.staging import numbered, ship_package, staged
 from postmood.llm.tokens import token_ids
 
-#: Fillings tried for one largest piece, and complete plans tried, before the
-#: best one so far is taken.  They limit the search, never the rows packed.
-FILLINGS = 400
-PLANS = 12
-
-
-def _fillings(room: int, lengths: list[int], stock: Counter, tries: int = FILLINGS) -> list[tuple[int, ...]]:
-    """Ways to fill ``room`` with pieces in stock, least waste first.
-
-    Depth-first from the longest piece that fits, so the first way is the
-    best-fit one.  A branch ends when it can't leave less waste than the best
-    so far.  Of ways with equal waste only the first is kept: it uses the
-    longest pieces, and any other could be reached from it by swapping a piece
-    for shorter ones, which are easier to place later."""
-    found: dict[int, tuple[int, ...]] = {}
-    best, steps = room + 1, 0
-
-    def extend(room: int, below: int, taken: tuple[int, ...]) -> None:
-        nonlocal best, steps
-        k = bisect_right(lengths, min(room, below)) - 1
-        if k < 0 or steps >= tries:
-            found.setdefault(room, taken)
-            best = min(best, room)
-            return
+#: Lengths tried for one sequence, and sequences tried after the first complete
+#: plan, before the best one so far is taken.  They limit the search, never the rows packed.
+FILLINGS, BRANCHES = 400, 3000
+
+#: A filling: how many pieces of each length.
+Filling = tuple[tuple[int, int], ...]
+
+
+def _dominated(filling: Filling, waste: int, lengths: list[int], stock: dict[int, int]) -> bool:
+    """Whether one or two of its pieces could give way to a longer piece in stock.
+
+    What is left is then easier to pack, so such a filling needn't be tried."""
+    used = dict(filling)
+
+    def longer(length: int) -> bool:
+        k = bisect_right(lengths, length + waste) - 1
+        return k >= 0 and lengths[k] > length - (length not in used and length in stock) and stock[lengths[k]] > used.get(lengths[k], 0)
+
+    pairs = {a + b for a, n in filling for b, _ in filling if a != b or n > 1}
+    return any(longer(a) for a in used) or any(longer(p) for p in pairs)
+
+
+def _fillings(room: int, lengths: list[int], stock: dict[int, int], first: bool = False) -> list[tuple[int, Filling]]:
+    """Undominated ways to fill ``room`` with pieces in stock, least waste first.
+
+    Depth-first from the longest piece that fits and as many of it as fit, so the
+    best-fit way comes first and the effort depends on the different lengths, not
+    on the number of pieces.  With ``first`` only the best way is returned, and
+    a full sequence ends the search."""
+    found: list[tuple[int, Filling]] = []
+    least, steps = room + 1, 0
+
+    def extend(room: int, k: int, taken: Filling) -> None:
+        nonlocal least, steps
         whole = True
-        while k >= 0 and steps < tries and best > 0:
+        k = min(k, bisect_right(lengths, room) - 1)
+        while k >= 0 and steps < FILLINGS and not (first and least == 0):
             length = lengths[k]
-            if taken.count(length) < stock[length]:
+            for n in range(min(stock[length], room // length), 0, -1):
                 steps += 1
                 whole = False
-                extend(room - length, length, (*taken, length))
+                extend(room - n * length, k - 1, (*taken, (length, n)))
+                if steps >= FILLINGS or (first and least == 0):
+                    break
             k -= 1
-        if whole:
-            found.setdefault(room, taken)
-            best = min(best, room)
+        if (whole or steps >= FILLINGS) and (not first or room < least):
+            least = min(least, room)
+            found.append((room, taken))
 
-    extend(room, room, ())
-    return [found[waste] for waste in sorted(found)]
+    extend(room, len(lengths) - 1, ())
+    found.sort(key=lambda way: way[0])
+    return found[:1] if first else [way for way in found if not _dominated(way[1], way[0], lengths, stock)] or found[:1]
 
 
 def least_sequences(counts: dict[int, int], capacity: int) -> int:
@@ -70,46 +84,75 @@ def least_sequences(counts: dict[int, int], capacity: int) -> int:
     return most
 
 
-def _plan(counts: dict[int, int], capacity: int, choice: int, limit: int | None) -> list[tuple[int, tuple[int, ...]]] | None:
-    """One complete plan: the longest piece left is given a filling, which is
-    repeated as long as the stock lasts.  ``choice`` is how many of the least
-    wasteful fillings are passed over where that costs less waste than a piece
-    is long.  None if the plan needs ``limit`` sequences or more."""
-    stock, plan, used = Counter(counts), [], 0
-    lengths = sorted(stock)
-    left = sum(length * n for length, n in counts.items())
-    while lengths:
-        if limit is not None and used + -(-left // capacity) >= limit:
-            return None
-        longest = lengths[-1]
+def _ways(capacity: int, stock: dict[int, int]) -> Iterator[tuple[int, Filling]]:
+    """Fillings for the sequences that take the longest piece left, and how many
+    sequences to fill so: as many as the stock allows, and then only one."""
+    lengths = sorted(length for length, n in stock.items() if n)
+    longest = lengths[-1]
+
+    def whole(way: Filling) -> tuple[int, Filling]:
+        pieces = Counter(dict(way))
+        pieces[longest] += 1
+        return min(stock[length] // n for length, n in pieces.items()), tuple(pieces.items())
+
+    def beside(first: bool) -> list[tuple[int, Filling]]:
         stock[longest] -= 1
-        ways = _fillings(capacity - longest, lengths, stock)
+        ways = _fillings(capacity - longest, [x for x in lengths if stock[x]], stock, first)
         stock[longest] += 1
-        pieces = (longest, *ways[min(choice, len(ways) - 1)])
-        times = min(stock[length] // n for length, n in Counter(pieces).items())
-        plan.append((times, pieces))
-        used += times
-        left -= times * sum(pieces)
-        for length in pieces:
-            stock[length] -= times
-        lengths = [length for length in lengths if stock[length]] if any(stock[length] == 0 for length in pieces) else lengths
-    return plan
+        return ways
+
+    best = whole(beside(True)[0][1])
+    yield best
+    ways = [whole(way) for _, way in beside(False)]
+    yield from (way for way in ways if way != best)
+    yield from ((1, way) for times, way in [best, *ways] if times > 1)
 
 
 def plan_sequences(counts: dict[int, int], capacity: int) -> list[tuple[int, tuple[int, ...]]]:
     """Bin completion over piece lengths: (times, piece lengths) of sequences.
 
-    The best-fit plan is the first incumbent.  Others are tried only while it
-    needs more sequences than the lower bound, and are given up as soon as
-    they can't beat it."""
-    best = _plan(counts, capacity, 0, None)
-    bound = least_sequences(counts, capacity)
-    for choice in range(1, PLANS):
-        used = sum(times for times, _ in best)
-        if used <= bound:
-            break
-        best = _plan(counts, capacity, choice, used) or best
-    return best
+    Branch and bound: the sequence of the longest piece left is filled in every
+    undominated way, the least wasteful first, and so on for the pieces left.  The
+    first complete plan is the best-fit one.  A branch ends when the tokens left,
+    or the pieces over half the capacity, need too many sequences to beat the best
+    plan.  The search ends when that reaches the lower bound, or after BRANCHES
+    further sequences."""
+    if not counts:
+        return []
+    bound, stock = least_sequences(counts, capacity), dict(counts)
+    left, big = sum(length * n for length, n in counts.items()), sum(n for length, n in counts.items() if 2 * length > capacity)
+    path: list[tuple[int, Filling]] = []
+    best, fewest, used, tried = None, 0, 0, 0
+    open_ = [_ways(capacity, stock)]
+
+    def take(way: tuple[int, Filling], sign: int) -> None:
+        nonlocal left, big, used
+        times, pieces = way
+        used += sign * times
+        for length, n in pieces:
+            stock[length] -= sign * times * n
+            left -= sign * times * n * length
+            big -= sign * times * n * (2 * length > capacity)
+
+    while open_:
+        way = next(open_[-1], None) if best is None or tried < BRANCHES else None
+        if way is None:
+            open_.pop()
+            if path:
+                take(path.pop(), -1)
+            continue
+        tried += best is not None
+        take(way, 1)
+        if not left and (best is None or used < fewest):
+            best, fewest = [*path, way], used
+            if fewest <= bound:
+                break
+        if not left or (best is not None and used + max(-(-left // capacity), big) >= fewest):
+            take(way, -1)
+            continue
+        path.append(way)
+        open_.append(_ways(capacity, stock))
+    return [(times, tuple(length for length, n in pieces for _ in range(n))) for times, pieces in best]
 
 
 def split_documents(ids: DataFrame, capacity: int) -> DataFrame:
