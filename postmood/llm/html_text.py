@@ -36,6 +36,14 @@ THRESHOLD = 0.1
 CLEAR = 1 / 3
 
 
+def _outer(place: list[tuple]) -> bool:
+    """Whether an element is a main part of the page, or an article in no other.
+
+    Such an element isn't suspect for its name; an article inside another, or
+    beside text in the main part, may be a comment."""
+    return place[-1][0] == "main" or (place[-1][0] == "article" and not any(x[0] in ("article", "main") for x in place[:-1]))
+
+
 class _Page(HTMLParser):
     """Collects blocks of text with the elements that they lie in."""
 
@@ -54,9 +62,9 @@ class _Page(HTMLParser):
                 "text": text,
                 "nodes": [x[1] for x in place],
                 "path": "/".join(x[0] for x in place),
-                "article": next((x[1] for x in place if x[0] in ("article", "main")), None),
+                "article": next((x[1] for x in place if x[0] == "article"), next((x[1] for x in place if x[0] == "main"), None)),
                 "named": any(x[0] in ("article", "main") and not x[4] for x in place),
-                "suspects": [x[1] for x in place if x[4] and x[0] not in ("article", "main")],
+                "suspects": [x[1] for k, x in enumerate(place) if x[4] and not _outer(place[: k + 1])],
                 "linked": self.linked,
             })
         self.text, self.linked = [], 0
@@ -77,7 +85,7 @@ class _Page(HTMLParser):
         drop = tag in NEVER or (tag == "header" and not above[3]) or any(k == "hidden" for k, _ in attrs)
         suspect = tag == "form" or (tag not in ("html", "body") and bool(named) and bool(MARKED.search(named)))
         self.count += 1
-        self.open.append((tag, self.count, above[2] or drop or (suspect and tag in INLINE), inside, suspect))
+        self.open.append((tag, self.count, above[2] or drop, inside, suspect))
 
     def _close_like(self, tag: str) -> None:
         like = CLOSES.get(tag, set()) | {"p"}
