@@ -6,8 +6,10 @@ import hashlib
 import os
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from postmood.llm import coded, decontamination, html_text, language_id, line_dedup, near_dups, packing, sharding, substring_dedup, vector_dups
@@ -283,3 +285,73 @@ def test_unmarked_parts_of_an_article_go():
 def test_hashed_digest_of_kept_words_is_stable(docs):
     kept = {r["doc_id"]: r["kept"] for r in substring_dedup.drop_repeats(docs.limit(3)).collect()}
     assert len({hashlib.sha256(v.encode()).hexdigest() for v in kept.values()}) == 3
+
+
+def fewest_sequences(pieces: list[int], capacity: int) -> int:
+    """The true optimum, by trying every place for every piece."""
+    best, pieces = len(pieces), sorted(pieces, reverse=True)
+
+    def place(k: int, rooms: list[int]) -> None:
+        nonlocal best
+        if len(rooms) >= best:
+            return
+        if k == len(pieces):
+            best = len(rooms)
+            return
+        for room in {r for r in rooms if r >= pieces[k]}:
+            left = rooms.copy()
+            left[left.index(room)] -= pieces[k]
+            place(k + 1, left)
+        place(k + 1, [*rooms, capacity - pieces[k]])
+
+    place(0, [])
+    return best
+
+
+def test_packing_needs_no_more_sequences_than_the_optimum():
+    draw = random.Random(6)
+    cases = [([10, 9, 6, 6, 6, 5, 4, 3, 2], 17)] + [([draw.randint(1, c) for _ in range(draw.randint(1, 9))], c) for c in draw.choices(range(5, 40), k=150)]
+    for pieces, capacity in cases:
+        plan = packing.plan_sequences(dict(Counter(pieces)), capacity)
+        assert sorted(x for times, lengths in plan for _ in range(times) for x in lengths) == sorted(pieces)
+        assert all(sum(lengths) <= capacity for _, lengths in plan)
+        assert sum(times for times, _ in plan) == fewest_sequences(pieces, capacity)
+    assert sum(times for times, _ in packing.plan_sequences({1: 100_000}, 2048)) == 49
+    assert sum(times for times, _ in packing.plan_sequences(dict.fromkeys(range(1, 5), 50_000), 2048)) == 245
+
+
+def test_languages_without_labelled_texts(spark):
+    docs = spark.createDataFrame([(1, "some words", None), (2, None, "en")], "doc_id long, text string, lang string")
+    for table in (docs, docs.limit(0)):
+        told = language_id.identify(table, language_id.learn_languages(table)).collect()
+        assert [(r["language"], r["score"], r["rejected"]) for r in told] == [("und", 0.0, True)] * table.count()
+
+
+def test_sketches_never_rule_out_a_similar_pair():
+    draw = np.random.default_rng(9)
+    for size in (1, 7, 150, 9000):
+        base = draw.integers(-(1 << 62), 1 << 62, 2 * size)
+        sets = [np.unique(np.concatenate([base[:size], base[size : size + k]])) for k in (0, size // 5, size // 3, size)]
+        bits = next(near_dups._sketched(iter([pd.Series(sets)])))
+        rows = pd.DataFrame([(side, k, k, len(s), len(s), b) for side in (0, 1) for k, (s, b) in enumerate(zip(sets, bits))], columns=["side", "doc", "part", "n", "common", "bits"])
+        found = set(near_dups.possible_links(rows).itertuples(index=False, name=None))
+        for i, a in enumerate(sets):
+            for j, b in enumerate(sets):
+                shared = len(np.intersect1d(a, b))
+                assert i == j or 100 * shared < 75 * (len(a) + len(b) - shared) or (i, j) in found
+
+
+def test_articles_keep_marked_words_and_lose_comments():
+    """Made-up pages: names like those of adverts on words, wrappers and comments."""
+    rain = "<p>It rained all day, and the river rose above its banks. Nobody was hurt, the town said.</p>" * 2
+    linked = 'The <a class="related">study</a> shows <em class="search">rain</em>.'
+    pages = {
+        f"<nav>Menu</nav><article>{rain}<p>{linked}</p></article>": "The study shows rain.",
+        f'<article>{rain}<p><span class="notice">Heavy</span> rain fell.</p></article>': "Heavy rain fell.",
+        f'<main><h1>Rain</h1>{rain}<p>The end.</p><article class="comment"><p>Nice text, thanks!</p></article></main>': "The end.",
+        f'<main><article>{rain}<p>The end.</p><section><article class="comment"><p>Nice, thanks!</p></article></section></article></main>': "The end.",
+        f'<article class="comments-enabled">{rain}<p>The end.</p></article>': "The end.",
+    }
+    for page, last in pages.items():
+        lines = html_text.article_text(page).split("\n")
+        assert lines[-1] == last and sum("river" in line for line in lines) == 2
