@@ -123,10 +123,9 @@ def decode_block(row, tables) -> np.ndarray:
 def _counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     total = np.zeros(0, dtype=np.int64)
     for batch in batches:
-        for ids in batch["ids"]:
-            n = np.bincount(np.frombuffer(ids, dtype="<u4"), minlength=len(total))
-            n[: len(total)] += total
-            total = n
+        n = np.bincount(np.frombuffer(b"".join(batch["ids"]), dtype="<u4"), minlength=len(total))
+        n[: len(total)] += total
+        total = n
     seen = np.flatnonzero(total)
     yield pd.DataFrame({"symbol": seen, "n": total[seen]})
 

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import gc
 import tempfile
 import uuid
 import zipfile
 from collections.abc import Callable
 from pathlib import Path
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -52,7 +54,10 @@ def kept_in_worker(name: str, make: Callable[[], object]) -> object:
 
 
 def free_worker() -> None:
+    """Forget what is kept in this Python worker and return unused memory."""
     _kept.clear()
+    gc.collect()
+    pa.default_memory_pool().release_unused()
 
 
 def staged(df: DataFrame, purpose: str) -> DataFrame:

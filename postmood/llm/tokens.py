@@ -13,8 +13,15 @@ from pyspark.sql import functions as F
 
 from postmood.llm.staging import kept_in_worker, ship_package
 
-#: Most words that a worker remembers the ids of, and twice its word pieces.
-REMEMBERED = 400_000
+#: Words and word pieces that a worker remembers the ids of before it starts anew.
+#: The words from before stay at hand until it does so again.
+REMEMBERED, PIECES = 200_000, 400_000
+
+_SIGNS = frozenset(b"%c" % c for c in b".,;:!?)")
+# Byte-level tokenizers write a byte that isn't a printable Latin-1 character
+# (0-32, 127-160 and 173) as the next character from U+0100 on.
+_SYMBOLS = {byte: 256 + k for k, byte in enumerate([*range(33), *range(127, 161), 173])}
+
 
 class WordEncoder:
     """Encodes text word by word and remembers words it has met.
@@ -26,7 +33,7 @@ class WordEncoder:
 
     def __init__(self, spec: str):
         import regex
-        from tokenizers import Tokenizer, pre_tokenizers
+        from tokenizers import Tokenizer
 
         parts = json.loads(spec)
         steps = [s["type"] for s in parts["normalizer"]["normalizers"]]
@@ -39,8 +46,8 @@ class WordEncoder:
         special = "|".join(regex.escape(t["content"]) for t in parts["added_tokens"])
         self.whole = regex.compile(f"[^\\x21-\\x7e\\xa1-\\xac\\xae-\\u024f]|{special}")
         self.pieces = regex.compile(split["pattern"]["Regex"])
-        self.as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.words: dict[bytes, bytes] = {}
+        self.before: dict[bytes, bytes] = {}
         self.known: dict[str, bytes] = {}
 
     def encode(self, text: bytes) -> bytes:
@@ -50,13 +57,25 @@ class WordEncoder:
             return b"".join([self.words[w] for w in words])
         except KeyError:
             if len(self.words) > REMEMBERED:
-                self.words.clear()
-            self._learn(set(words).difference(self.words))
+                self.before, self.words = self.words, {}
+            new = set(words).difference(self.words)
+            again = {w: self.before[w] for w in new if w in self.before}
+            self.words.update(again)
+            self._learn(new.difference(again))
             return b"".join([self.words[w] for w in words])
 
     def _learn(self, words: set[bytes]) -> None:
         whole, pieces, known, add = self.whole.search, self.pieces.findall, self.known, self._piece
         for w in words:
+            # Most words are ASCII letters, perhaps with a sign at the end.
+            if w.isalpha():
+                piece = w.lower().decode()
+                self.words[w] = known[piece] if piece in known else add(piece)
+                continue
+            if w[:-1].isalpha() and w[-1:] in _SIGNS:
+                piece, sign = w[:-1].lower().decode(), w[-1:].decode()
+                self.words[w] = (known[piece] if piece in known else add(piece)) + (known[sign] if sign in known else add(sign))
+                continue
             word = w.decode("utf-8", "replace")
             if whole(word):
                 self.words[w] = _packed(self.tokenizer.encode(word, add_special_tokens=False).ids)
@@ -64,9 +83,9 @@ class WordEncoder:
                 self.words[w] = b"".join([known[p] if p in known else add(p) for p in pieces(word.lower())])
 
     def _piece(self, piece: str) -> bytes:
-        if len(self.known) > REMEMBERED // 2:
+        if len(self.known) > PIECES:
             self.known.clear()
-        symbols = piece if piece.isascii() else self.as_bytes.pre_tokenize_str(piece)[0][0]
+        symbols = piece if piece.isascii() else piece.encode().decode("latin-1").translate(_SYMBOLS)
         self.known[piece] = ids = _packed([t.id for t in self.tokenizer.model.tokenize(symbols)])
         return ids
 
