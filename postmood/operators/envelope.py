@@ -15,8 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postmood.functions.text import matches_rule
-from postmood.schemas import ENVELOPE_AND_END
+from postmood.functions.text import matches_rule, scrub_noise
+from postmood.schemas import AUTHORED_AND_END, DELIVERED_POSTS, ENVELOPE_AND_END
 
 POSITION = ["topic", "partition", "offset"]
 
@@ -45,10 +45,10 @@ def _as_written(text: Column, body: Column) -> Column:
     return F.when(text.rlike(PARSED_NUMBER), F.coalesce(same, text)).otherwise(text)
 
 
-def post_data(value: Column) -> Column:
+def post_data(value: Column, envelope: str = ENVELOPE_AND_END) -> Column:
     """The payload's ``data`` object as a struct of ``text`` and the variants
-    ``id``, ``lang`` and ``created_at``; NULL unless the whole value is one JSON
-    object.
+    ``id``, ``lang`` and ``created_at``, or what else ``envelope`` declares; NULL
+    unless the whole value is one JSON object.
 
     A JSON parser stops at the end of the first value and would accept anything
     after it.  So the value is parsed as the first of two array elements, and
@@ -56,7 +56,7 @@ def post_data(value: Column) -> Column:
     which a payload can't bring along itself."""
     body = decode_value(value)
     mark = F.xxhash64(body).cast("string")
-    pair = F.from_json(F.concat(F.lit("["), body, F.lit(',{"end":"'), mark, F.lit('"}]')), ENVELOPE_AND_END, STRICT_JSON)
+    pair = F.from_json(F.concat(F.lit("["), body, F.lit(',{"end":"'), mark, F.lit('"}]')), envelope, STRICT_JSON)
     whole = (F.size(pair) == 2) & (F.get(pair, F.lit(1)).getField("end") == mark)
     data = F.get(pair, F.lit(0)).getField("data")
     return F.when(whole, data.withField("text", _as_written(data.getField("text"), body)))
@@ -78,11 +78,11 @@ def parse_envelope(messages: DataFrame) -> DataFrame:
     return messages.select(*POSITION, post_text(post_data(F.col("value"))).alias("text"))
 
 
-def given_id(data: Column) -> Column:
-    """The payload's own post id: an integer or a string of decimal digits,
-    within BIGINT range; else NULL."""
-    member = data.getField("id")
-    digits = string_member(data, "id")
+def given_id(data: Column, name: str = "id") -> Column:
+    """The payload's own post id, or another id that it gives: an integer or a
+    string of decimal digits, within BIGINT range; else NULL."""
+    member = data.getField(name)
+    digits = string_member(data, name)
     return F.when(F.schema_of_variant(member) == "BIGINT", F.try_variant_get(member, "$", "bigint")).when(
         digits.rlike(r"\A[0-9]+\z"), digits.try_cast("bigint")
     )
@@ -120,6 +120,37 @@ def identify(messages: DataFrame) -> DataFrame:
     )
 
 
+def delivered_posts(messages: DataFrame) -> DataFrame:
+    """The posts that ``messages`` deliver, with the columns of DELIVERED_POSTS:
+    one row for each message with a post id of its own and a text, scrubbed.
+
+    A post that is delivered again has several rows.  The condition is part of a
+    generator, as a filter would be pushed down and parse each payload again."""
+    data = F.col("data")
+    columns = {
+        "text": scrub_noise(post_text(data)),
+        "id": given_id(data),
+        "timestamp": created_time(string_member(data, "created_at"), F.col("broker_ts")),
+        "lang": string_member(data, "lang"),
+        "author_id": given_id(data, "author_id"),
+    }
+    post = F.struct(*[columns.get(name, F.col(name)).alias(name) for name in DELIVERED_POSTS.fieldNames()])
+    whole = F.filter(F.array(post), lambda p: p.getField("id").isNotNull() & p.getField("text").isNotNull())
+    return messages.withColumn("data", post_data(F.col("value"), AUTHORED_AND_END)).select(F.inline(whole))
+
+
+def newest_deliveries(posts: DataFrame) -> DataFrame:
+    """One row per post id: the one that the broker took last, and of those at the
+    same moment the one with the greatest topic, partition and offset.
+
+    The maximum is taken before the shuffle too, so a post that is delivered
+    again and again sends one row per task."""
+    order = ["broker_ts", *POSITION]
+    others = [c for c in posts.columns if c not in ("id", *order)]
+    newest = posts.groupBy("id").agg(F.max(F.struct(*order, *others)).alias("post"))
+    return newest.select("id", "post.*").select(*posts.columns)
+
+
 def row_identity(messages: DataFrame) -> DataFrame:
     """Position, stable post id, creation time and language of every message."""
     return identify(messages).select(*POSITION, "id", "timestamp", "lang")

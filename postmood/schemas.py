@@ -26,6 +26,8 @@ TOPIC_MESSAGE = T.StructType(
 _ENVELOPE_MEMBERS = "id VARIANT, text STRING, lang VARIANT, created_at VARIANT"
 # A payload and the end mark that follows it while it is parsed.
 ENVELOPE_AND_END = f"ARRAY<STRUCT<data: STRUCT<{_ENVELOPE_MEMBERS}>, end: STRING>>"
+# The same with the post's author.
+AUTHORED_AND_END = f"ARRAY<STRUCT<data: STRUCT<{_ENVELOPE_MEMBERS}, author_id VARIANT>, end: STRING>>"
 
 # Posts as the raw table keeps them.
 RAW_POSTS = T.StructType(
@@ -51,6 +53,17 @@ INGESTED_POSTS = T.StructType(
     ]
 )
 
+# A post as one message delivered it, with that message's place in the topic.
+DELIVERED_POSTS = T.StructType(
+    RAW_POSTS.fields
+    + [
+        T.StructField("broker_ts", T.TimestampType()),
+        T.StructField("topic", T.StringType()),
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("offset", T.LongType()),
+    ]
+)
+
 # Cleaned posts, in the column order the cleaning job writes.
 PROCESSED_POSTS = T.StructType(
     [
