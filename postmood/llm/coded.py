@@ -26,7 +26,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from postmood.llm.staging import ship_package, staged
+from postmood.llm.staging import free_worker, ship_package, staged
 from postmood.llm.tokens import token_ids
 
 LANES = 1024
@@ -121,6 +121,7 @@ def decode_block(row, tables) -> np.ndarray:
 
 
 def _counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    free_worker()  # the tokenizer's words are no longer needed
     total = np.zeros(0, dtype=np.int64)
     for batch in batches:
         n = np.bincount(np.frombuffer(b"".join(batch["ids"]), dtype="<u4"), minlength=len(total))
@@ -149,6 +150,7 @@ def write_coded(ids: DataFrame, folder: str) -> None:
     shipped = spark.sparkContext.broadcast(frequencies)
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        free_worker()
         tables, held, n = shipped.value.tables(), [], 0
 
         def block() -> pd.DataFrame:
@@ -185,6 +187,7 @@ def read_coded(spark: SparkSession, folder: str) -> DataFrame:
     starts = sizes.withColumn("within", within).join(ranges, "range").select("row", (F.col("base") + F.col("within")).alias("start"))
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        free_worker()
         tables = shipped.value.tables()
         for batch in batches:
             for row in batch.itertuples():
