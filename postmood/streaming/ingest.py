@@ -17,7 +17,8 @@ Exactly-once output comes from two pieces:
   Writing is proportional to the batch, never to the table.
 
 Side outputs (the quarantine of unreadable payloads) are written by the same
-``foreachBatch`` call, from one cached copy of the batch.
+``foreachBatch`` call, from one cached copy of the batch.  The copy holds a
+message's payload only where it goes to the quarantine.
 """
 
 from __future__ import annotations
@@ -128,6 +129,8 @@ def start_ingest(spark: SparkSession, topic: Topic, raw: BatchTable | VersionedT
     newer messages."""
     messages = topic.read_stream(spark)
     rows = ingest_rows(messages) if keyword is None else rule_ingest_rows(messages, keyword, language)
+    unreadable = F.col("raw_text").isNull()
+    rows = rows.select(*INGEST_COLUMNS, unreadable.alias("unreadable"), F.when(unreadable, F.col("value")).alias("value"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if quarantine is None:
@@ -136,7 +139,7 @@ def start_ingest(spark: SparkSession, topic: Topic, raw: BatchTable | VersionedT
         batch.persist()
         try:
             raw.write_batch(batch.select(*INGEST_COLUMNS), batch_id, query_id(spark, checkpoint))
-            quarantine.write_batch(batch.where(F.col("raw_text").isNull()).select(*POSITION, "value"), batch_id, query_id(spark, checkpoint))
+            quarantine.write_batch(batch.where("unreadable").select(*POSITION, "value"), batch_id, query_id(spark, checkpoint))
         finally:
             batch.unpersist()
 
