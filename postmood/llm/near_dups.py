Let hubs leave their buckets in op9_near_duplicates

Symptom: Finding near duplicates spent most of its CPU on comparing pairs in Python, not on reading and signing texts.
Evidence: On 0.51 GB the longest stage was the last comparison within buckets: 125 of 322 task seconds, over very many tiny groups. Most were buckets of two, whose only pair had already been compared on its full shingle sets.
Fix: A document that was its bucket's hub has met all other members, so it leaves the bucket. Buckets left with one component are dropped before the next step. All links between components are still found.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 823 -> 917 s, shuffle 1.96 -> 1.56 GB, spill 0.00 -> 0.00 GB, read 2.67 -> 2.64 GB, longest task 25 -> 27 s, peak JVM execution memory of a task 303 -> 303 MB; at 6 GB of input CPU 8371 -> 4581 s, shuffle 31.18 -> 25.13 GB, spill 2.68 -> 3.57 GB, read 23.65 -> 23.35 GB, longest task 43 -> 50 s, peak JVM execution memory of a task 1049 -> 679 MB; with hot keys, at 0.6 GB of input CPU 844 -> 562 s, shuffle 1.18 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 0.95 GB, longest task 24 -> 11 s, peak JVM execution memory of a task 236 -> 236 MB.

@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postmood.llm.components import components
@@ -142,6 +142,13 @@ def _parts(members: DataFrame, found: DataFrame) -> DataFrame:
     return staged(members.join(found, F.col("doc") == F.col("node"), "left").select("key", "doc", part), "parts")
 
 
+def _open_buckets(parts: DataFrame, chosen: Column) -> DataFrame:
+    """The members of buckets that hold several components, each with what is
+    ``chosen`` from its bucket."""
+    several = parts.groupBy("key").agg(chosen, F.min("part").alias("low"), F.max("part").alias("high")).where("low != high")
+    return parts.join(several.drop("low", "high"), "key")
+
+
 def _common_shingles(sets: DataFrame, sketch) -> DataFrame:
     """Per document its number of shingles, ``n``, how many of them, at most,
     another of these documents can share: those that aren't its own, and the
@@ -160,7 +167,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     2. In each bucket of a band the first document is compared with the others,
        and then one drawn at random with those not yet linked to it.  A group
        of near copies shares many buckets and so many of these hubs, which
-       joins it without comparing all of its pairs.
+       joins it without comparing all of its pairs.  A hub has then met its
+       whole bucket and leaves it, so a bucket of two is done.
     3. Buckets that still hold several components are compared again: each
        document outside the bucket's main component with every document of
        another component.  Sketches of a fixed size rule out nearly all of these
@@ -192,13 +200,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     parts = members.withColumn("part", F.col("doc"))
     for turn in range(HUB_ROUNDS):
         drawn = F.xxhash64("key", "doc") if turn else F.col("doc")
-        hubs = parts.groupBy("key").agg(F.min_by(F.struct("doc", "part"), drawn).alias("hub"))
-        spokes = parts.join(hubs, "key").where("part != hub.part").select(F.col("doc").alias("a"), F.col("hub.doc").alias("b"))
+        met = _open_buckets(parts, F.min_by(F.struct("doc", "part"), drawn).alias("hub"))
+        spokes = met.where("part != hub.part").select(F.col("doc").alias("a"), F.col("hub.doc").alias("b"))
         links = links.union(staged(_confirmed(_unordered(spokes), sets), "confirmed"))
-        parts = _parts(members, components(links))
+        parts = _parts(met.where("doc != hub.doc"), components(links))
 
-    main = parts.groupBy("key").agg(F.mode("part").alias("main"), F.min("part").alias("low"), F.max("part").alias("high")).where("low != high").select("key", "main")
-    mixed_buckets = parts.join(main, "key")
+    mixed_buckets = _open_buckets(parts, F.mode("part").alias("main"))
     common = _common_shingles(sets.join(mixed_buckets.select("doc").distinct(), "doc", "left_semi"), F.pandas_udf(_sketched, "binary"))
     mixed_buckets = staged(mixed_buckets.join(common, "doc"), "mixed")
     rest = staged(_unordered(_across(mixed_buckets)), "possible")

@@ -129,6 +129,26 @@ def test_near_duplicates(docs, texts):
     assert len(set(group.values())) < len(group)
 
 
+def test_a_pair_that_its_hub_has_ruled_out_is_not_compared_again(spark, monkeypatch):
+    words = [f"w{k}" for k in range(400)]
+    rows = [(1, " ".join(words)), (2, " ".join([*words[:330], *(f"v{k}" for k in range(70))])), (3, "alone")]
+    assert set(near_dups.band_keys(near_dups.shingles(rows[0][1].encode()))) & set(near_dups.band_keys(near_dups.shingles(rows[1][1].encode())))
+    left, across = [], near_dups._across
+    monkeypatch.setattr(near_dups, "_across", lambda mixed: left.append(mixed.count()) or across(mixed))
+    got = near_dups.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["component_id"]) for r in got) == [(1, 1), (2, 2), (3, 3)]
+    assert left == [0]
+
+
+def test_near_duplicates_with_repeated_and_missing_ids(spark):
+    words = [f"w{k}" for k in range(200)]
+    text = lambda k: " ".join([*words[k:], *(f"v{j}" for j in range(k))])
+    rows = [(5, text(0)), (5, text(0)), (7, text(20)), (9, text(40)), (9, text(40)), (None, text(0)), (4, None), (4, ""), (None, None)]
+    got = near_dups.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    want = [(i, 196 if t else 0, i if i in (None, 4) else 5) for i, t in rows]
+    assert sorted(map(tuple, got), key=repr) == sorted(want, key=repr)
+
+
 def test_components(spark):
     links = spark.createDataFrame([(k, k + 1) for k in range(1, 30)] + [(90, 70), (70, 80), (5, 5)], "a long, b long")
     assert {r["node"]: r["component"] for r in components(links).collect()} == {**{k: 1 for k in range(2, 31)}, 80: 70, 90: 70}
