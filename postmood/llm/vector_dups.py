Count collisions by places in op3_near_duplicate_vectors

Symptom: Linking near-equal vectors spends most of its CPU in Python, counting in how many projections two vectors lie close together.
Evidence: The stage that counts took 26 of 40 task seconds on 51,282 vectors. For each projection it built a table of run starts and ends, summed it up and reordered the columns of the whole count.
Fix: Each vector's place in the sorted projection is compared with the start and end of the window, in the smallest integer type that fits. The counts are the same.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 292 -> 287 s, shuffle 0.24 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 2324 -> 864 s, shuffle 3.89 -> 3.89 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.71 GB, longest task 41 -> 17 s, peak JVM execution memory of a task 143 -> 143 MB; with hot keys, at 0.6 GB of input CPU 394 -> 393 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -35,15 +35,16 @@ def directions(size: int) -> np.ndarray:
 
 def collisions(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """In how many projections each row of ``right`` lies in the window around
-    each row of ``left``.  A window is one run of the sorted projection."""
+    each row of ``left``.  A window is one run of the sorted projection, so a
+    row lies in it if its place does."""
     counts = np.zeros((len(left), len(right)), dtype=np.int8)
-    rows = np.arange(len(left))
+    places = np.arange(len(right), dtype=np.min_scalar_type(len(right)))
     for p, q in zip(left.T, right.T):
         order = np.argsort(q)
-        runs = np.zeros((len(left), len(right) + 1), dtype=np.int8)
-        np.add.at(runs, (rows, np.searchsorted(q[order], p - WINDOW, "left")), 1)
-        np.add.at(runs, (rows, np.searchsorted(q[order], p + WINDOW, "right")), -1)
-        counts[:, order] += np.cumsum(runs[:, :-1], axis=1, dtype=np.int8)
+        place = np.empty_like(places)
+        place[order] = places
+        start, end = (np.searchsorted(q[order], edge, side).astype(places.dtype)[:, None] for edge, side in ((p - WINDOW, "left"), (p + WINDOW, "right")))
+        counts += ((start <= place) & (place < end)).view(np.int8)
     return counts
 
 

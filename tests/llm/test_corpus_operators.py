@@ -268,6 +268,17 @@ def test_vectors(spark):
     assert all((got[k[0]]["n_links"], got[k[0]]["component_id"]) == (0, k[0]) for k in odd)
 
 
+@pytest.mark.parametrize("size", [0, 1, 255, 256, 700])
+def test_collisions_equal_a_plain_count(size):
+    draw = np.random.default_rng(size)
+    left, right = draw.normal(size=(40, vector_dups.PROJECTIONS)), draw.normal(size=(size, vector_dups.PROJECTIONS))
+    right[: size // 2] = left[draw.integers(0, 40, size // 2)] + draw.choice([0, vector_dups.WINDOW, -vector_dups.WINDOW, 0.3], (size // 2, 1))
+    for k, odd in zip(range(size // 2, size), (np.nan, np.inf, -np.inf)):
+        right[k] = odd
+    low, high = left - vector_dups.WINDOW, left + vector_dups.WINDOW
+    assert (vector_dups.collisions(left, right) == ((low[:, None] <= right) & (right <= high[:, None])).sum(axis=2)).all()
+
+
 def test_article_text():
     # An invented page, with an unclosed paragraph and marked parts around the article.
     page = (
