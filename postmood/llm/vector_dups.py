Draw projection directions once in op3_near_duplicate_vectors

Symptom: Placing vectors in cells takes far longer than two dot products per vector should.
Evidence: The stage took 8 task seconds for 51,282 vectors. For each vector it drew all random directions anew and built a pandas Series.
Fix: The directions for one vector size are drawn once per Python worker and reused (the last four sizes are kept), and single vectors need no Series. Cells and links are the same.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 292 -> 287 s, shuffle 0.24 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 2324 -> 864 s, shuffle 3.89 -> 3.89 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.71 GB, longest task 41 -> 17 s, peak JVM execution memory of a task 143 -> 143 MB; with hot keys, at 0.6 GB of input CPU 394 -> 393 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -28,9 +29,13 @@ TILE = 2048
 _AROUND = [(0, 0), (0, 1), (1, -1), (1, 0), (1, 1)]
 
 
+@lru_cache(maxsize=4)
 def directions(size: int) -> np.ndarray:
-    """The projections' fixed random directions for vectors of ``size``."""
-    return np.random.default_rng(size).normal(size=(size, PROJECTIONS))
+    """The projections' fixed random directions for vectors of ``size``, drawn
+    once for many vectors."""
+    drawn = np.random.default_rng(size).normal(size=(size, PROJECTIONS))
+    drawn.flags.writeable = False
+    return drawn
 
 
 def collisions(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -48,8 +53,8 @@ def collisions(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return counts
 
 
-def _unit(vectors: pd.Series) -> np.ndarray:
-    rows = np.stack(vectors.to_list()).astype(np.float64)
+def _unit(vectors: Iterable[np.ndarray]) -> np.ndarray:
+    rows = np.stack(list(vectors)).astype(np.float64)
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
@@ -118,7 +123,7 @@ def link_vectors(vectors: DataFrame) -> DataFrame:
     @F.pandas_udf("c int, d int")
     def cells(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            places = [np.floor(_unit(pd.Series([v]))[0] @ directions(len(v))[:, :2] / CELL) for v in batch]
+            places = [np.floor(_unit([v])[0] @ directions(len(v))[:, :2] / CELL) for v in batch]
             yield pd.DataFrame(np.array(places, dtype=np.int32).reshape(-1, 2), columns=["c", "d"])
 
     whole = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("embedding", lambda x: x != 0)

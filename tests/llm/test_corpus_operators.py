@@ -268,6 +268,12 @@ def test_vectors(spark):
     assert all((got[k[0]]["n_links"], got[k[0]]["component_id"]) == (0, k[0]) for k in odd)
 
 
+def test_directions_are_drawn_once_and_stay_the_same():
+    drawn = vector_dups.directions(64)
+    assert vector_dups.directions(64) is drawn and not drawn.flags.writeable
+    assert (drawn == np.random.default_rng(64).normal(size=(64, vector_dups.PROJECTIONS))).all()
+
+
 @pytest.mark.parametrize("size", [0, 1, 255, 256, 700])
 def test_collisions_equal_a_plain_count(size):
     draw = np.random.default_rng(size)
